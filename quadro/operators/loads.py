@@ -29,7 +29,7 @@ def earliest_load_rows(bronze: DataFrame) -> DataFrame:
     Reloads of an already loaded file are dropped. Running it on its own
     output changes nothing. The join key table has one row per file.
     """
-    return bronze.join(first_loads(bronze), [FILE, LOADED_AT], "left_semi")
+    return bronze.join(first_loads(bronze), [FILE, LOADED_AT], "left_semi").select(*bronze.columns)
 
 
 def with_month(df: DataFrame, name: str = "mes") -> DataFrame:
