@@ -23,7 +23,7 @@ def ensure_database(spark: SparkSession, database: str) -> None:
 
 
 def table_exists(spark: SparkSession, database: str, table: str) -> bool:
-    return spark.catalog.tableExists(table, database)
+    return spark.catalog.tableExists(f"`{database}`.`{table}`")
 
 
 def replace_table(df: DataFrame, database: str, table: str, partition_by: list[str] | None = None) -> None:
