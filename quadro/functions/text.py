@@ -12,9 +12,13 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The characters Java regular expressions call white space (\s).
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_ws(c: Column | str) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def is_blank(c: Column | str) -> Column:

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadro.functions.cpf import cpf_status, valid_cpf, with_cpf11
+from quadro.functions.cpf import cpf_status, valid_cpf
 from quadro.functions.text import name_key
 
 ID = "id_servidor_portal"
@@ -36,8 +36,8 @@ def _people_rows(active: DataFrame, retired: DataFrame) -> DataFrame:
         F.lit("aposentados_bronze").alias("registro"), ID, "matricula", "nome", "cpf",
         F.lit(None).cast("string").alias("admissao"), F.col("cod_org_lotacao").alias("org"),
     )
-    rows = with_cpf11(a.unionByName(r))
-    return rows.withColumn("status", cpf_status("cpf", "_cpf11")).withColumn("k", name_key("nome"))
+    rows = a.unionByName(r)
+    return rows.withColumn("status", cpf_status("cpf")).withColumn("k", name_key("nome"))
 
 
 def _keys(df: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def link_rows_without_cpf(active: DataFrame, retired: DataFrame, threshold: floa
     rows = _people_rows(active, retired)
     known = _keys(
         rows.filter(F.col("status") == "valid")
-        .select(valid_cpf("_cpf11").alias("cpf_vinculado"), F.col(ID).alias("id_vinculado"), "k", "admissao", "org")
+        .select(valid_cpf("cpf").alias("cpf_vinculado"), F.col(ID).alias("id_vinculado"), "k", "admissao", "org")
         .filter(F.col("k").isNotNull())
         .distinct()
     )

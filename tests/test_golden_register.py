@@ -6,7 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from quadro.functions.cpf import cpf_status, valid_cpf, with_cpf11
+from quadro.functions.cpf import cpf_status, valid_cpf
 from quadro.functions.dates import date_class, parse_br_date
 from quadro.functions.grade import grade_pattern, normalize_grade
 from quadro.operators import cleaning, profiling
@@ -118,8 +118,8 @@ def test_cpf_check_digits_against_python(spark):
 
     rnd = random.Random(7)
     vals = ["".join(rnd.choice("0123456789") for _ in range(11)) for _ in range(3000)]
-    df = with_cpf11(spark.createDataFrame([(v,) for v in vals], "cpf STRING"))
-    got = {r["cpf"]: r["v"] is not None for r in df.select("cpf", valid_cpf("_cpf11").alias("v")).collect()}
+    df = spark.createDataFrame([(v,) for v in vals], "cpf STRING")
+    got = {r["cpf"]: r["v"] is not None for r in df.select("cpf", valid_cpf("cpf").alias("v")).collect()}
     assert got == {v: ok(v) for v in vals}
     assert any(got.values())
 
@@ -166,5 +166,5 @@ def test_quarantine_adds_up(spark, tiny):
 
 
 def test_status_uses_cpf_column(spark):
-    df = with_cpf11(spark.createDataFrame([("12345678909",)], "cpf STRING"))
-    assert df.select(cpf_status("cpf", "_cpf11")).first()[0] == "valid"
+    df = spark.createDataFrame([("12345678909",)], "cpf STRING")
+    assert df.select(cpf_status("cpf")).first()[0] == "valid"
