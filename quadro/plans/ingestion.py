@@ -118,7 +118,7 @@ def run_ingest_active(
     records = register_records(landing_rows, ACTIVE_FOLDER)
     log = spark.table(log_ident) if store.table_exists(spark, database, log_name) else _log_rows(spark, [])
     if store.table_exists(spark, database, table) and log.count() > 0:
-        _settle_committed_attempts(spark, database, log_name, ident)
+        _settle_committed_attempts(spark, database, log_name, ident, records)
         log = spark.table(log_ident)
     pending = pending_files(records, log)
     files = [r["arquivo"] for r in pending.select("arquivo").distinct().orderBy("arquivo").collect()]
@@ -137,13 +137,14 @@ def run_ingest_active(
     store.append_by_name(rows, database, table)
     store.append_by_name(rejected.withColumn("_carregado_em", F.lit(load_time).cast(T.TimestampNTZType())),
                          database, f"{table}_rejeitados")
-    _settle_committed_attempts(spark, database, log_name, ident, count_source=pending)
+    _settle_committed_attempts(spark, database, log_name, ident, pending)
     return spark.table(log_ident).filter(F.col("iniciado_em") == F.lit(load_time).cast(T.TimestampNTZType()))
 
 
-def _settle_committed_attempts(spark, database, log_name, table_ident, count_source: DataFrame | None = None):
-    """Mark open attempts whose rows are in the table as SUCESSO, with the
-    number of data records of the file when known."""
+def _settle_committed_attempts(spark, database, log_name, table_ident, records: DataFrame):
+    """Mark open attempts as SUCESSO when their rows are in the table (the
+    append committed) or their file has no data record to load, filling
+    linhas_lidas with the file's data record count."""
     log = spark.table(f"`{database}`.`{log_name}`")
     loaded = spark.table(table_ident).groupBy("_arquivo_origem", "_carregado_em").agg(F.count(F.lit(1)).alias("_n"))
     j = log.join(
@@ -151,14 +152,13 @@ def _settle_committed_attempts(spark, database, log_name, table_ident, count_sou
         (log["arquivo"] == loaded["_arquivo_origem"]) & (log["iniciado_em"] == loaded["_carregado_em"]),
         "left",
     )
-    if count_source is not None:
-        counts = lz.data_records(count_source, REGISTER_SEP).groupBy(lz.short_path().alias("_f")).agg(
-            F.count(F.lit(1)).alias("_read")
-        )
-        j = j.join(counts, j["arquivo"] == counts["_f"], "left")
-    else:
-        j = j.withColumn("_read", F.lit(None).cast("bigint"))
-    opened = F.col("status").isNull() & F.col("_n").isNotNull()
+    counts = lz.data_records(records, REGISTER_SEP).groupBy(lz.short_path().alias("_f")).agg(
+        F.count(F.lit(1)).alias("_read")
+    )
+    files = records.select(lz.short_path().alias("_f")).distinct()
+    counts = files.join(counts, "_f", "left").select("_f", F.coalesce("_read", F.lit(0)).alias("_read"))
+    j = j.join(counts, j["arquivo"] == counts["_f"], "left")
+    opened = F.col("status").isNull() & (F.col("_n").isNotNull() | (F.col("_read") == 0))
     settled = j.select(
         "id_carga", "arquivo", "tabela_destino", "modo",
         F.when(opened, F.coalesce(F.col("linhas_lidas"), F.col("_read"))).otherwise(F.col("linhas_lidas")).alias("linhas_lidas"),
