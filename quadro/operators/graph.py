@@ -29,6 +29,8 @@ def id_key_components(ids: DataFrame, links: DataFrame, id_col: str, key_col: st
     result has one row per id: id_col, person_id (smallest id of its
     component), n_ids and n_cpfs (distinct ids and keys in the component).
     """
+    # Both inputs are read in every round: materialise them once.
+    links = _cut(links.select(id_col, key_col))
     label = _cut(ids.select(id_col, F.col(id_col).alias("label")))
     for _ in range(max_rounds):
         key_label = links.join(label, id_col).groupBy(key_col).agg(F.min("label").alias("label"))
@@ -77,9 +79,10 @@ def ancestor_paths(
     n = n.join(known, "parent", "left").withColumn(
         "parent", F.when(F.col("_known"), F.col("parent"))
     ).drop("_known")
-    # state: node, anc (2^r-th ancestor or the root), done (anc is the root),
-    # seg_codes/seg_labels: the chain strictly above node up to and excluding
-    # anc... kept as arrays from top to bottom.
+    # State per node: anc (an ancestor 2^r steps up, or the root once done),
+    # steps (edges from anc down to the node), codes (ancestor codes from anc
+    # down to the node's parent) and labels (labels strictly below anc down
+    # to the node; the root's own label once done).
     state = n.select(
         "node",
         F.when(F.col("parent").isNull(), F.col("node")).otherwise(F.col("parent")).alias("anc"),
@@ -90,7 +93,6 @@ def ancestor_paths(
         ).alias("codes"),
         F.array("lbl").alias("labels"),
     )
-    lbl = n.select(F.col("node").alias("anc"), F.col("lbl").alias("anc_lbl"))
     total = n.count()
     state = _cut(state)
     rounds = 0
@@ -106,11 +108,10 @@ def ancestor_paths(
             F.col("codes").alias("codes2"),
             F.col("labels").alias("labels2"),
         )
-        j = state.join(up, "anc", "left").join(lbl, "anc", "left")
+        j = state.join(up, "anc", "left")
         advance = ~F.col("done")
-        # codes2 runs from anc's ancestors down to anc's parent; our own
-        # `codes` starts at anc. Labels of anc's chain exclude the root
-        # label until the root is reached.
+        # The ancestor's chain goes in front of ours: its codes end at its
+        # parent and ours start at it; its labels end with its own label.
         state = j.select(
             "node",
             F.when(advance, F.col("anc2")).otherwise(F.col("anc")).alias("anc"),

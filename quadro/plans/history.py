@@ -140,31 +140,39 @@ def monthly_movements(spark: SparkSession, base_dir: str) -> DataFrame:
     """Admissions, exits and unit, grade and status changes between each
     month and the previous calendar month.
 
-    Each bond-month is reduced to, per tracked column, its number of
-    distinct values (null being a value) and one of them; a bond present in
-    both months changed a column when either month holds two values or the
-    single values differ."""
+    Each bond-month is reduced to, per tracked column, its smallest and
+    largest value (as one-field structs, so null is a value): it holds two
+    values when they differ. A bond present in both months changed a column
+    when either month holds two values or the single values differ. Plain
+    min/max aggregates keep this a single hash aggregate with partial
+    combining (no distinct-aggregate expansion)."""
     snap = loads.snapshot_rows(bronze(spark, base_dir))
     aggs = []
     for c in TRACKED:
-        aggs.append(F.count_distinct(F.struct(c)).alias(f"{c}__n"))
         aggs.append(F.min(F.struct(c)).alias(f"{c}__v"))
+        aggs.append(F.max(F.struct(c)).alias(f"{c}__x"))
     bm = snap.groupBy(*BOND, "mes").agg(*aggs)
+    bm = bm.select(
+        *BOND, "mes",
+        *[(~F.col(f"{c}__v").eqNullSafe(F.col(f"{c}__x"))).alias(f"{c}__n") for c in TRACKED],
+        *[F.col(f"{c}__v") for c in TRACKED],
+    )
+    vtype = {c: bm.schema[f"{c}__v"].dataType for c in TRACKED}
     # Each bond-month meets its previous calendar month by a union and one
     # aggregate on (bond, month), where a null matricula groups as a value.
     cur = bm.select(
         *BOND, "mes", F.lit(True).alias("_m"),
-        *[F.col(f"{c}__n").alias(f"{c}__n") for c in TRACKED],
-        *[F.col(f"{c}__v").alias(f"{c}__v") for c in TRACKED],
-        *[F.lit(None).cast("bigint").alias(f"p_{c}__n") for c in TRACKED],
-        *[F.lit(None).cast(bm.schema[f"{c}__v"].dataType).alias(f"p_{c}__v") for c in TRACKED],
+        *[F.col(f"{c}__n") for c in TRACKED],
+        *[F.col(f"{c}__v") for c in TRACKED],
+        *[F.lit(None).cast("boolean").alias(f"p_{c}__n") for c in TRACKED],
+        *[F.lit(None).cast(vtype[c]).alias(f"p_{c}__v") for c in TRACKED],
     )
     prev = bm.select(
         *BOND,
         F.date_format(F.add_months(month_first_day("mes"), 1), "yyyyMM").alias("mes"),
         F.lit(False).alias("_m"),
-        *[F.lit(None).cast("bigint").alias(f"{c}__n") for c in TRACKED],
-        *[F.lit(None).cast(bm.schema[f"{c}__v"].dataType).alias(f"{c}__v") for c in TRACKED],
+        *[F.lit(None).cast("boolean").alias(f"{c}__n") for c in TRACKED],
+        *[F.lit(None).cast(vtype[c]).alias(f"{c}__v") for c in TRACKED],
         *[F.col(f"{c}__n").alias(f"p_{c}__n") for c in TRACKED],
         *[F.col(f"{c}__v").alias(f"p_{c}__v") for c in TRACKED],
     )
@@ -182,7 +190,7 @@ def monthly_movements(spark: SparkSession, base_dir: str) -> DataFrame:
 
     def changed(c: str):
         return both & (
-            (F.col(f"{c}__n") > 1) | (F.col(f"p_{c}__n") > 1) | ~F.col(f"{c}__v").eqNullSafe(F.col(f"p_{c}__v"))
+            F.col(f"{c}__n") | F.col(f"p_{c}__n") | ~F.col(f"{c}__v").eqNullSafe(F.col(f"p_{c}__v"))
         )
 
     per_month = j.groupBy("mes").agg(

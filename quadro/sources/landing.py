@@ -30,9 +30,11 @@ def decoded(records: DataFrame, charset: str) -> DataFrame:
 
 def split_fields(text: Column, sep: str) -> Column:
     """Raw fields of a record: split on `sep` where it is outside quotes
-    (an even number of quotes follows it), trailing empty fields kept."""
+    (an even number of quotes follows it), trailing empty fields kept.
+    Records without any quote take a plain split."""
     s = "\\" + sep if sep in ".|^$*+?()[]{}\\" else sep
-    return F.split(text, f'{s}(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
+    quoted = F.split(text, f'{s}(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
+    return F.when(F.instr(text, '"') == 0, F.split(text, s, -1)).otherwise(quoted)
 
 
 def unquote(field: Column) -> Column:
