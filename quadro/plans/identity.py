@@ -166,6 +166,13 @@ def match_active_retired(spark: SparkSession, base_dir: str, month: str = REFERE
     return j.select("cpf", na.alias("n_active"), nr.alias("n_retired"), status.alias("status"))
 
 
+def write_matches(matches: DataFrame, database: str) -> None:
+    """Replace stg_movimentacoes with the active/retired labels."""
+    from quadro.sources import store
+
+    store.replace_table(matches, database, "stg_movimentacoes")
+
+
 MATCH_ACTIVE_RETIRED_SQL = f"""
 WITH f AS (SELECT _arquivo_origem, min(_carregado_em) AS m FROM cadastro_bronze GROUP BY 1),
 a AS (SELECT {SQL_CPF11} AS cpf, count(*) AS n FROM cadastro_bronze b JOIN f

@@ -137,3 +137,11 @@ def test_load_time_is_lineage(spark, sf001):
     t = dt.datetime(2026, 1, 6, 2, 0, 26)
     rows = ingestion.ingest_active_register(spark, sf001, load_time=t)
     assert {r[0] for r in rows.select("_carregado_em").distinct().collect()} == {t}
+
+
+def test_matches_table(spark, tiny):
+    from quadro.plans import identity
+
+    m = identity.match_active_retired(spark, tiny)
+    identity.write_matches(m, "t_matches")
+    assert spark.table("t_matches.stg_movimentacoes").count() == m.count()
