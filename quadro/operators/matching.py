@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadro.functions.cpf import cpf_status, valid_cpf
+from quadro.functions.cpf import cpf_status, valid_cpf_keys, with_cpf_digits
 from quadro.functions.text import name_key
 
 ID = "id_servidor_portal"
@@ -36,8 +36,8 @@ def _people_rows(active: DataFrame, retired: DataFrame) -> DataFrame:
         F.lit("aposentados_bronze").alias("registro"), ID, "matricula", "nome", "cpf",
         F.lit(None).cast("string").alias("admissao"), F.col("cod_org_lotacao").alias("org"),
     )
-    rows = a.unionByName(r)
-    return rows.withColumn("status", cpf_status("cpf")).withColumn("k", name_key("nome"))
+    rows = with_cpf_digits(a.unionByName(r))
+    return rows.withColumn("status", cpf_status("cpf", "_cpf_digits")).withColumn("k", name_key("nome"))
 
 
 def _keys(df: DataFrame) -> DataFrame:
@@ -55,10 +55,12 @@ def link_rows_without_cpf(active: DataFrame, retired: DataFrame, threshold: floa
     date and organisation, capped at 1)."""
     rows = _people_rows(active, retired)
     known = _keys(
-        rows.filter(F.col("status") == "valid")
-        .select(valid_cpf("cpf").alias("cpf_vinculado"), F.col(ID).alias("id_vinculado"), "k", "admissao", "org")
-        .filter(F.col("k").isNotNull())
-        .distinct()
+        valid_cpf_keys(
+            rows.filter(F.col("k").isNotNull()).withColumn("id_vinculado", F.col(ID)),
+            "_cpf_digits",
+            ["id_vinculado", "k", "admissao", "org"],
+            out="cpf_vinculado",
+        )
     )
     lost = _keys(
         rows.filter(F.col("status").isin("missing", "malformed") & F.col("k").isNotNull())

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quadro.functions.cpf import cpf_status
+from quadro.functions.cpf import cpf_status, with_cpf_digits
 from quadro.functions.dates import month_first_day, month_last_day, parse_br_date
 from quadro.functions.grade import normalize_grade
 from quadro.functions.register import ACCENTED_CAPITALS, PLAIN_CAPITALS
@@ -226,7 +226,7 @@ def grade_distribution_by_job(spark: SparkSession, base_dir: str, month: str = R
 def cpf_quality_by_org(spark: SparkSession, base_dir: str, month: str = REFERENCE_MONTH) -> DataFrame:
     """CPF validation outcomes per organisation in one month."""
     rows = loads.latest_month_rows(bronze(spark, base_dir), month, first_load_only=True)
-    t = rows.select(ORG, cpf_status("cpf").alias("cpf_status"))
+    t = with_cpf_digits(rows).select(ORG, cpf_status("cpf", "_cpf_digits").alias("cpf_status"))
     return t.groupBy(ORG, "cpf_status").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadro.functions.cpf import cpf11, masked_cpf_digits, valid_cpf
+from quadro.functions.cpf import cpf11, masked_cpf_digits, valid_cpf_keys, with_cpf_digits
 from quadro.functions.text import month_of_source, name_key
 from quadro.operators import graph, loads
 from quadro.operators.cleaning import silver_rules
@@ -58,10 +58,9 @@ FROM p GROUP BY 1 HAVING count(*) >= 2
 def cpf_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid CPFs shared by several portal ids or by differently named
     people (names compared by their normalised key)."""
-    rows = both_registers(spark, base_dir, [ID, "nome", "cpf"]).select(
-        valid_cpf("cpf").alias("cpf"), ID, name_key("nome").alias("k")
-    ).filter(F.col("cpf").isNotNull())
-    per = rows.groupBy("cpf").agg(F.count_distinct(ID).alias("n_ids"), F.count_distinct("k").alias("n_names"))
+    rows = with_cpf_digits(both_registers(spark, base_dir, [ID, "nome", "cpf"])).withColumn("k", name_key("nome"))
+    pairs = valid_cpf_keys(rows, "_cpf_digits", [ID, "k"])
+    per = pairs.groupBy("cpf").agg(F.count_distinct(ID).alias("n_ids"), F.count_distinct("k").alias("n_names"))
     return per.filter((F.col("n_ids") > 1) | (F.col("n_names") > 1)).select(
         "cpf", F.col("n_ids").cast("bigint"), F.col("n_names").cast("bigint")
     )
@@ -103,9 +102,8 @@ def masked_cpf_name_match(spark: SparkSession, base_dir: str) -> DataFrame:
     masked = rows.select(
         F.col("cpf").alias("cpf_mascarado"), name_key("nome").alias("nome_chave"), masked_cpf_digits("cpf").alias("six")
     ).filter(F.col("six").isNotNull()).distinct()
-    cands = rows.select(valid_cpf("cpf").alias("full"), name_key("nome").alias("nome_chave")).filter(
-        F.col("full").isNotNull() & F.col("nome_chave").isNotNull()
-    ).distinct().withColumn("six", F.substring("full", 4, 6))
+    named = with_cpf_digits(rows).withColumn("nome_chave", name_key("nome")).filter(F.col("nome_chave").isNotNull())
+    cands = valid_cpf_keys(named, "_cpf_digits", ["nome_chave"], out="full").withColumn("six", F.substring("full", 4, 6))
     j = masked.join(cands, ["nome_chave", "six"], "left")
     per = j.groupBy("cpf_mascarado", "nome_chave").agg(
         F.count_distinct("full").alias("n_candidates"), F.max("full").alias("_one")
@@ -218,7 +216,7 @@ def person_identity_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
     links. person_id is the smallest id of the component."""
     rows = both_registers(spark, base_dir, [ID, "cpf"])
     ids = rows.select(ID).distinct()
-    links = rows.select(ID, valid_cpf("cpf").alias("cpf")).filter(F.col("cpf").isNotNull()).distinct()
+    links = valid_cpf_keys(with_cpf_digits(rows), "_cpf_digits", [ID])
     return graph.id_key_components(ids, links, ID, "cpf")
 
 
