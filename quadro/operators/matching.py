@@ -8,7 +8,10 @@ on blocking keys, never from comparing every row with every person:
 * ``name``: the same normalised name key;
 * ``admission``: the same admission date and organisation;
 * ``sound``: the same phonetic code of the first and last name and the same
-  organisation.
+  admission date (spelling variants of one admission).
+
+Every key includes the exact name or a date, so blocks stay small even in
+the largest organisation.
 
 Each candidate is scored by name similarity (1 - Levenshtein distance /
 longer length) plus agreement of admission date and organisation, and each
@@ -80,8 +83,8 @@ def link_rows_without_cpf(active: DataFrame, retired: DataFrame, threshold: floa
         .withColumn("regra", F.lit("admission"))
     )
     by_sound = (
-        lost.filter(F.col("org").isNotNull())
-        .join(right, (lost["sound"] == right["sound2"]) & (lost["org"] == right["org2"]))
+        lost.filter(F.col("admissao").isNotNull())
+        .join(right, (lost["sound"] == right["sound2"]) & (lost["admissao"] == right["adm2"]))
         .select(*left_cols, *right.columns)
         .withColumn("regra", F.lit("sound"))
     )
