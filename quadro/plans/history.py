@@ -72,12 +72,16 @@ def merge_current_bonds(spark: SparkSession, new_bronze_rows: DataFrame, databas
 
 def month_rows_per_bond(snap: DataFrame) -> DataFrame:
     """One row per (bond, mes) with the tracked values: the row loaded last,
-    ties broken by the smallest tracked values as text."""
-    w = Window.partitionBy(*BOND, "mes").orderBy(
-        F.col("_carregado_em").desc(), *[F.col(c).cast("string").asc_nulls_first() for c in TRACKED]
+    ties broken by the smallest tracked values as text (nulls first). One
+    hash aggregate: min_by over (negated load time, values as text), so a
+    bond-month with very many rows is combined map-side, never sorted in
+    one task."""
+    order = F.struct(
+        (-F.unix_micros(F.col("_carregado_em").cast("timestamp"))).alias("t"),
+        *[F.col(c).cast("string").alias(f"s{i}") for i, c in enumerate(TRACKED)],
     )
-    ranked = snap.select(*BOND, "mes", "_carregado_em", *TRACKED).withColumn("_r", F.row_number().over(w))
-    return ranked.filter(F.col("_r") == 1).drop("_r", "_carregado_em")
+    picked = snap.groupBy(*BOND, "mes").agg(F.min_by(F.struct(*TRACKED), order).alias("v"))
+    return picked.select(*BOND, "mes", *[F.col(f"v.{c}").alias(c) for c in TRACKED])
 
 
 def versions(per_month: DataFrame) -> DataFrame:
