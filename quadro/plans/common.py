@@ -43,3 +43,19 @@ SELECT b.* FROM cadastro_bronze b
 JOIN (SELECT _arquivo_origem, min(_carregado_em) AS _carregado_em
       FROM cadastro_bronze GROUP BY 1) f USING (_arquivo_origem, _carregado_em)
 """
+
+# Pay grade as one integer (Roman I..XXXIX or digits 1..999) in DuckDB.
+SQL_WS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+SQL_GRADE_NUM = """(CASE
+  WHEN upper(trim({c}, {ws})) <> '' AND regexp_full_match(upper(trim({c}, {ws})), '(X{{0,3}})(IX|IV|V?I{{0,3}})')
+  THEN CAST(length(regexp_extract(upper(trim({c}, {ws})), '^(X{{0,3}})', 1)) * 10
+       + CASE regexp_extract(upper(trim({c}, {ws})), '^X{{0,3}}(.*)$', 1)
+           WHEN '' THEN 0 WHEN 'I' THEN 1 WHEN 'II' THEN 2 WHEN 'III' THEN 3 WHEN 'IV' THEN 4
+           WHEN 'V' THEN 5 WHEN 'VI' THEN 6 WHEN 'VII' THEN 7 WHEN 'VIII' THEN 8 WHEN 'IX' THEN 9 END AS INTEGER)
+  WHEN regexp_full_match(trim({c}, {ws}), '[0-9]{{1,18}}')
+       AND CAST(trim({c}, {ws}) AS BIGINT) BETWEEN 1 AND 999 THEN CAST(trim({c}, {ws}) AS INTEGER)
+END)"""
+
+
+def sql_grade_num(column: str) -> str:
+    return SQL_GRADE_NUM.format(c=column, ws=SQL_WS)

@@ -89,3 +89,23 @@ def data_dictionary(spark: SparkSession, base_dir: str, descriptions: list[tuple
     """The bronze data dictionary with the register's column descriptions."""
     desc = spark.createDataFrame(descriptions or REGISTER_DESCRIPTIONS, "column_name STRING, description STRING")
     return data_dictionary_of(bronze(spark, base_dir), desc)
+
+
+INFER_COLUMN_TYPES_SQL = """
+WITH u AS (UNPIVOT (SELECT COLUMNS(* EXCLUDE (id_servidor_portal, cod_uorg_lotacao, cod_org_lotacao, _carregado_em))
+                    FROM cadastro_bronze)
+           ON COLUMNS(*) INTO NAME column_name VALUE v),
+t AS (SELECT column_name,
+             CASE WHEN bool_and(regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL) THEN 'bigint'
+                  WHEN bool_and(regexp_full_match(v, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')) THEN 'double'
+                  WHEN bool_and(lower(v) IN ('true', 'false')) THEN 'boolean'
+                  ELSE 'string' END AS data_type
+      FROM u GROUP BY 1),
+c AS (SELECT column_name, column_index, data_type AS stored FROM duckdb_columns() WHERE table_name = 'cadastro_bronze')
+SELECT CAST(c.column_index AS INTEGER) AS position, c.column_name,
+       CASE WHEN c.stored = 'BIGINT' THEN 'bigint' WHEN c.stored LIKE 'TIMESTAMP%' THEN 'timestamp'
+            ELSE coalesce(t.data_type, 'string') END AS data_type,
+       CASE WHEN c.stored = 'BIGINT' OR (c.stored = 'VARCHAR' AND t.data_type = 'bigint') THEN 'BIGINT'
+            ELSE 'VARCHAR(255)' END AS sql_type
+FROM c LEFT JOIN t USING (column_name)
+"""

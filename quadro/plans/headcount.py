@@ -16,7 +16,16 @@ from quadro.functions.grade import normalize_grade
 from quadro.functions.register import ACCENTED_CAPITALS, PLAIN_CAPITALS
 from quadro.functions.text import month_of_source, name_key, strip_ws
 from quadro.operators import loads
-from quadro.plans.common import REFERENCE_MONTH, SQL_FIRST_LOADS, SQL_MES, bronze, retirees, units
+from quadro.plans.common import (
+    REFERENCE_MONTH,
+    SQL_FIRST_LOADS,
+    SQL_MES,
+    SQL_WS,
+    bronze,
+    retirees,
+    sql_grade_num,
+    units,
+)
 from quadro.sources.tables import join_small
 
 ORG = "cod_org_lotacao"
@@ -223,6 +232,14 @@ def grade_distribution_by_job(spark: SparkSession, base_dir: str, month: str = R
     return t.groupBy("cargo", "grade").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
 
+GRADE_DISTRIBUTION_BY_JOB_SQL = f"""
+WITH r AS (SELECT * FROM ({SQL_FIRST_LOADS}) WHERE {SQL_MES} = '202511')
+SELECT strip_accents(upper(regexp_replace(trim(descricao_cargo, {SQL_WS}), '\\s+', ' ', 'g'))) AS cargo,
+       {sql_grade_num('padrao_cargo')} AS grade, CAST(count(*) AS BIGINT) AS n
+FROM r GROUP BY ALL
+"""
+
+
 def cpf_quality_by_org(spark: SparkSession, base_dir: str, month: str = REFERENCE_MONTH) -> DataFrame:
     """CPF validation outcomes per organisation in one month."""
     rows = loads.latest_month_rows(bronze(spark, base_dir), month, first_load_only=True)

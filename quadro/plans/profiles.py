@@ -238,3 +238,44 @@ def approx_top_values(spark: SparkSession, base_dir: str, support: float = 0.01)
     """Values held by at least `support` of the rows, per column, found with
     bounded-memory summaries."""
     return profiling.frequent_values(bronze(spark, base_dir), support)
+
+
+DATE_VALIDITY_AUDIT_SQL = f"""
+WITH s AS (SELECT {SQL_MES} AS mes, data_ingresso_cargofuncao, data_ingresso_orgao,
+                  data_inicio_afastamento, data_termino_afastamento FROM cadastro_bronze),
+u AS (SELECT * FROM s UNPIVOT INCLUDE NULLS (v FOR column_name IN (
+        data_ingresso_cargofuncao, data_ingresso_orgao, data_inicio_afastamento, data_termino_afastamento))),
+c AS (SELECT column_name, CASE
+        WHEN v IS NULL OR trim(v, ' \t\n\r') = '' THEN 'missing'
+        WHEN NOT regexp_full_match(v, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN 'malformed'
+        WHEN try_strptime(v, '%d/%m/%Y') IS NULL THEN 'impossible'
+        WHEN CAST(try_strptime(v, '%d/%m/%Y') AS DATE) > last_day(CAST(strptime(mes, '%Y%m') AS DATE)) THEN 'future'
+        ELSE 'valid' END AS status FROM u),
+k AS (SELECT * FROM (VALUES ('data_ingresso_cargofuncao'), ('data_ingresso_orgao'), ('data_inicio_afastamento'),
+                            ('data_termino_afastamento')) a(column_name),
+                    (VALUES ('missing'), ('malformed'), ('impossible'), ('future'), ('valid')) b(status))
+SELECT k.column_name, k.status, CAST(count(c.status) AS BIGINT) AS n
+FROM k LEFT JOIN c USING (column_name, status) GROUP BY ALL
+"""
+
+COLUMN_COMPLETENESS_SQL = """
+WITH s AS (SELECT * REPLACE (CAST(_carregado_em AS VARCHAR) AS _carregado_em,
+                             CAST(id_servidor_portal AS VARCHAR) AS id_servidor_portal,
+                             CAST(cod_uorg_lotacao AS VARCHAR) AS cod_uorg_lotacao,
+                             CAST(cod_org_lotacao AS VARCHAR) AS cod_org_lotacao)
+           FROM cadastro_bronze),
+u AS (SELECT * FROM s UNPIVOT INCLUDE NULLS (v FOR column_name IN (
+        id_servidor_portal, nome, cpf, matricula, descricao_cargo, classe_cargo, referencia_cargo,
+        padrao_cargo, nivel_cargo, sigla_funcao, nivel_funcao, funcao, cod_uorg_lotacao, uorg_lotacao,
+        cod_org_lotacao, org_lotacao, uf_exercicio, situacao_vinculo, regime_juridico, jornada_de_trabalho,
+        data_ingresso_cargofuncao, data_ingresso_orgao, data_inicio_afastamento, data_termino_afastamento,
+        _arquivo_origem, _carregado_em)))
+SELECT column_name, CAST(count_if(v IS NULL) AS BIGINT) AS nulls,
+       CAST(count_if(v IS NOT NULL AND column_name NOT IN ('_carregado_em', 'id_servidor_portal', 'cod_uorg_lotacao',
+                                                            'cod_org_lotacao')
+                     AND regexp_replace(v, '^\\s+|\\s+$', '', 'g') = '') AS BIGINT) AS blanks,
+       100.0 * (count_if(v IS NULL) + count_if(v IS NOT NULL AND column_name NOT IN ('_carregado_em',
+                 'id_servidor_portal', 'cod_uorg_lotacao', 'cod_org_lotacao')
+                 AND regexp_replace(v, '^\\s+|\\s+$', '', 'g') = '')) / count(*) AS missing_pct
+FROM u GROUP BY 1
+"""
