@@ -466,3 +466,40 @@ def run_load_generic_csv(spark: SparkSession, landing_rows: DataFrame, database:
     rows = _generic_rows(landing_rows, schema).filter(F.col("arquivo").isin(*good)).drop("arquivo")
     store.append_by_name(rows, database, table)
     return spark.createDataFrame([(s["arquivo"], s["error"]) for s in statuses], "arquivo STRING, error STRING")
+
+
+# DuckDB reference SQL. Casting the record bytes to text keeps ASCII bytes
+# (separators, quotes) and writes every other byte as an escape such as
+# \x0D (quotes as \x22), enough to count fields and find trailing CRs.
+MALFORMED_RECORD_REPORT_SQL = r"""
+WITH r AS (SELECT arquivo, linha,
+                  replace(regexp_replace(CAST(conteudo AS VARCHAR), '\\x0D$', ''), '\x22', '"') AS t,
+                  CASE WHEN arquivo LIKE 'entrada/hospital/%' THEN ',' ELSE ';' END AS sep
+           FROM arquivos_entrada),
+n AS (SELECT *, length(regexp_replace(t, '"[^"]*"', '', 'g'))
+                - length(replace(regexp_replace(t, '"[^"]*"', '', 'g'), sep, '')) + 1 AS nf
+      FROM r),
+h AS (SELECT arquivo, nf AS fields_expected FROM n WHERE linha = 0)
+SELECT h.arquivo, CAST(h.fields_expected AS INTEGER) AS fields_expected,
+       CAST(count(d.linha) AS BIGINT) AS records,
+       CAST(coalesce(count_if(d.t = ''), 0) AS BIGINT) AS blank,
+       CAST(coalesce(count_if(d.t <> '' AND d.nf < h.fields_expected), 0) AS BIGINT) AS short,
+       CAST(coalesce(count_if(d.t <> '' AND d.nf > h.fields_expected), 0) AS BIGINT) AS long
+FROM h LEFT JOIN n d ON d.arquivo = h.arquivo AND d.linha > 0
+GROUP BY h.arquivo, h.fields_expected
+"""
+
+HEADER_DRIFT_REPORT_SQL = r"""
+WITH h AS (SELECT arquivo, lower(regexp_replace(CAST(conteudo AS VARCHAR), '\\x0D$', '')) AS t
+           FROM arquivos_entrada
+           WHERE linha = 0 AND (arquivo LIKE 'entrada/siape/%' OR arquivo LIKE 'entrada/aposentados/%')),
+f AS (SELECT DISTINCT arquivo, unnest(string_split(t, ';')) AS column_name FROM h),
+tc AS (SELECT CASE table_name WHEN 'cadastro_bronze' THEN 'entrada/siape/' ELSE 'entrada/aposentados/' END AS folder,
+              column_name
+       FROM duckdb_columns()
+       WHERE table_name IN ('cadastro_bronze', 'aposentados_bronze') AND NOT starts_with(column_name, '_')),
+e AS (SELECT h.arquivo, tc.column_name FROM h JOIN tc ON starts_with(h.arquivo, tc.folder))
+SELECT arquivo, column_name, 'added' AS change FROM (SELECT * FROM f EXCEPT SELECT * FROM e)
+UNION ALL
+SELECT arquivo, column_name, 'missing' FROM (SELECT * FROM e EXCEPT SELECT * FROM f)
+"""
