@@ -193,31 +193,34 @@ def run_ingest_retirees(spark: SparkSession, landing_rows: DataFrame, database:
     return entry
 
 
-def retiree_snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Retired bonds added, removed or changed between the loaded snapshot
-    and the newly received file. A bond changed when the sets of distinct
-    field tuples of its rows differ; repeated identical rows change nothing.
-    Both sides meet in one aggregate on (bond, tuple), so a null matricula is
-    compared as a value."""
-    old = retirees(spark, base_dir)
-    fields = [c for c in old.columns if c not in LINEAGE]
-    new = ingest_retiree_register(spark, base_dir).select(*fields)
+def snapshot_diff(old: DataFrame, new: DataFrame, key: list[str], fields: list[str]) -> DataFrame:
+    """(key..., change) for every key whose rows differ between two
+    snapshots: 'added' (only new), 'removed' (only old) or 'changed' (the
+    sets of distinct field tuples differ). Repeated identical rows change
+    nothing. Both sides meet in one aggregate on (tuple) and one on (key),
+    so null key parts compare as values and no key is joined row by row."""
     tuples = (
         old.select(*fields).distinct().withColumn("_side", F.lit(1))
-        .unionByName(new.distinct().withColumn("_side", F.lit(2)))
+        .unionByName(new.select(*fields).distinct().withColumn("_side", F.lit(2)))
         .groupBy(*fields)
         .agg(F.bit_or("_side").alias("_sides"))
     )
-    per_bond = tuples.groupBy("id_servidor_portal", "matricula").agg(F.bit_or("_sides").alias("_any"),
-                                                                    F.min("_sides").alias("_min"))
+    per_key = tuples.groupBy(*key).agg(F.bit_or("_sides").alias("_any"), F.min("_sides").alias("_min"))
     change = (
         F.when(F.col("_any") == 2, F.lit("added"))
         .when(F.col("_any") == 1, F.lit("removed"))
         .when(F.col("_min") < 3, F.lit("changed"))
     )
-    return per_bond.select("id_servidor_portal", "matricula", change.alias("change")).filter(
-        F.col("change").isNotNull()
-    )
+    return per_key.select(*key, change.alias("change")).filter(F.col("change").isNotNull())
+
+
+def retiree_snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Retired bonds added, removed or changed between the loaded snapshot
+    and the newly received landing file, bonds being (id, matricula)."""
+    old = retirees(spark, base_dir)
+    fields = [c for c in old.columns if c not in LINEAGE]
+    new = ingest_retiree_register(spark, base_dir)
+    return snapshot_diff(old, new, ["id_servidor_portal", "matricula"], fields)
 
 
 def malformed_record_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -106,3 +106,21 @@ def test_ingest_matches_malformed_report(spark, sf001):
     rep = ingestion.malformed_record_report(spark, sf001).filter(F.col("arquivo").startswith("entrada/siape/"))
     expected = rep.agg(F.sum(F.col("records") - F.col("blank") - F.col("long"))).first()[0]
     assert rows.count() == expected
+
+
+def test_snapshot_diff(spark):
+    # Made-up retiree rows: (id, matricula, tipo).
+    schema = "id_servidor_portal BIGINT, matricula STRING, tipo STRING"
+    old = spark.createDataFrame(
+        [(1, "a", "X"), (1, "a", "X"), (2, "b", "X"), (3, None, "X"), (4, "d", "X"), (5, "e", "X"), (5, "e", "Y")],
+        schema,
+    )
+    new = spark.createDataFrame(
+        [(1, "a", "X"), (3, None, "Z"), (4, "d", "X"), (4, "d", "X"), (5, "e", "Y"), (6, "f", "X")], schema
+    )
+    got = {(r[0], r[1]): r[2] for r in ingestion.snapshot_diff(
+        old, new, ["id_servidor_portal", "matricula"], ["id_servidor_portal", "matricula", "tipo"]
+    ).collect()}
+    assert got == {(2, "b"): "removed", (3, None): "changed", (5, "e"): "changed", (6, "f"): "added"}
+    assert ingestion.snapshot_diff(old, old, ["id_servidor_portal", "matricula"],
+                                   ["id_servidor_portal", "matricula", "tipo"]).count() == 0
