@@ -90,12 +90,13 @@ def audit_profile_report(spark: SparkSession, base_dir: str, k: int = 5) -> Data
 
 def export_profile_report(report: DataFrame, path: str) -> None:
     """Write the audit report as one ';'-separated UTF-8 CSV with a header,
-    quotes escaped by doubling, rows in table order. The report has one row
-    per column, so a single output file is cheap."""
+    quotes escaped by doubling, rows in table order, into a new folder
+    `path` (an existing one is an error). The report has one row per column,
+    so a single output file is cheap."""
     ordered = report.orderBy("position").drop("position") if "position" in report.columns else report
     (
         ordered.coalesce(1)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("header", True)
         .option("sep", ";")
         .option("quote", '"')

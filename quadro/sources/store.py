@@ -44,6 +44,10 @@ def replace_table(df: DataFrame, database: str, table: str, partition_by: list[s
         spark.sql(f"DROP TABLE {_ident(database, previous)}")
     else:
         spark.sql(f"ALTER TABLE {_ident(database, staging)} RENAME TO {_ident(database, table)}")
+    if partition_by:
+        # A rename moves the folder; the partitions are registered again
+        # from it.
+        spark.sql(f"ALTER TABLE {_ident(database, table)} RECOVER PARTITIONS")
 
 
 def append_by_name(df: DataFrame, database: str, table: str) -> None:

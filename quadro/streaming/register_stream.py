@@ -111,24 +111,31 @@ def monthly_headcount_streams(stream: DataFrame) -> tuple[DataFrame, DataFrame]:
     return bonds, people
 
 
+def latest_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of the newest batch folder under `root`."""
+    df = spark.read.parquet(root)
+    return df.filter(F.col("batch_id") == df.agg(F.max("batch_id")).scalar()).drop("batch_id")
+
+
 def run_monthly_headcount(stream: DataFrame, table_dir: str, checkpoint: str) -> DataFrame:
     """Maintain the monthly headcount table (bonds and people per month).
-    Each aggregation rewrites its complete, small result after every
-    micro-batch; the state store keeps the distinct keys across restarts."""
+    Each aggregation writes its complete, small result after every
+    micro-batch into that batch's folder (the newest folder is the table);
+    the state store keeps the distinct keys across restarts."""
     spark = stream.sparkSession
     bonds, people = monthly_headcount_streams(stream)
     for name, agg in (("bonds", bonds), ("people", people)):
         target = f"{table_dir.rstrip('/')}/{name}"
         q = (
             agg.writeStream.outputMode("complete")
-            .foreachBatch(lambda df, b, t=target: df.write.mode("overwrite").parquet(t))
+            .foreachBatch(lambda df, b, t=target: df.write.mode("overwrite").parquet(_batch_dir(t, b)))
             .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}")
             .trigger(availableNow=True)
             .start()
         )
         _wait(q)
-    b = spark.read.parquet(f"{table_dir.rstrip('/')}/bonds")
-    p = spark.read.parquet(f"{table_dir.rstrip('/')}/people")
+    b = latest_batch(spark, f"{table_dir.rstrip('/')}/bonds")
+    p = latest_batch(spark, f"{table_dir.rstrip('/')}/people")
     return b.join(p, "mes", "full").select(
         "mes", F.coalesce("bonds", F.lit(0)).cast("bigint").alias("bonds"),
         F.coalesce("people", F.lit(0)).cast("bigint").alias("people"),

@@ -66,14 +66,15 @@ def test_retiree_replace_is_idempotent(spark, sf001):
     assert {r["modo"] for r in log} == {"replace"}
 
 
-def test_typed_partitioned_round_trip(spark, sf001, scratch_dir):
+def test_typed_partitioned_round_trip(spark, sf001):
     df = silver.typed_partitioned_silver(spark, sf001)
-    path = os.path.join(scratch_dir, "servidores_prata")
-    silver.write_typed_partitioned_silver(df, path)
-    back = silver.read_typed_partitioned_silver(spark, path, df)
+    silver.write_typed_partitioned_silver(df, "t_typed")
+    silver.write_typed_partitioned_silver(df, "t_typed")
+    back = silver.read_typed_partitioned_silver(spark, "t_typed", df)
     assert dict(back.dtypes)["data_ingresso_orgao"] == "date"
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
-    assert {os.path.basename(p).split("=")[0] for p in glob.glob(os.path.join(path, "*=*"))} == {"situacao_vinculo"}
+    parts = spark.sql("SHOW PARTITIONS t_typed.servidores_prata_tipada").collect()
+    assert parts and all(r[0].startswith("situacao_vinculo=") for r in parts)
 
 
 def test_export_profile_report(spark, tiny, scratch_dir):
