@@ -10,6 +10,16 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffle partitions are sized at run time around this target.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Input splits: large enough to amortise task start, small enough to
+    # keep wide register rows of one split in executor memory.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Streaming deduplication keeps every distinct bond-month in state; a
+    # RocksDB store keeps that state off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
