@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadro.functions.text import month_of_source
+from quadro.sources.tables import bounded_side
 
 FILE = "_arquivo_origem"
 LOADED_AT = "_carregado_em"
@@ -27,9 +28,11 @@ def earliest_load_rows(bronze: DataFrame) -> DataFrame:
     """Rows of each file's earliest load only; repeats inside it are kept.
 
     Reloads of an already loaded file are dropped. Running it on its own
-    output changes nothing. The join key table has one row per file.
+    output changes nothing. The key table has one row per file and is
+    broadcast once its size is proven, so bronze rows are never shuffled.
     """
-    return bronze.join(first_loads(bronze), [FILE, LOADED_AT], "left_semi").select(*bronze.columns)
+    keys = bounded_side(first_loads(bronze))
+    return bronze.join(keys, [FILE, LOADED_AT], "left_semi").select(*bronze.columns)
 
 
 def with_month(df: DataFrame, name: str = "mes") -> DataFrame:

@@ -64,9 +64,13 @@ def parse_register(
 
 
 def pending_files(records: DataFrame, log: DataFrame) -> DataFrame:
-    """Records of files that have no successful load in the log."""
+    """Records of files that have no successful load in the log. The list
+    of loaded files (one row per file) is broadcast once its size is proven,
+    so the records are filtered where they lie."""
+    from quadro.sources.tables import bounded_side
+
     done = log.filter(F.col("status") == "SUCESSO").select(F.col("arquivo").alias("_done")).distinct()
-    return records.join(done, lz.short_path() == F.col("_done"), "left_anti")
+    return records.join(bounded_side(done), lz.short_path() == F.col("_done"), "left_anti")
 
 
 def ingest_active_register(spark: SparkSession, base_dir: str, load_time: dt.datetime | None = None) -> DataFrame:

@@ -77,9 +77,12 @@ def data_records(records: DataFrame, sep: str) -> DataFrame:
 
 
 def with_headers(data: DataFrame, hdr: DataFrame) -> DataFrame:
-    """Attach each file's header; the header table has one row per file and
-    AQE broadcasts it by measured size."""
-    return data.join(hdr, "arquivo", "inner")
+    """Attach each file's header. The header table has one row per file and
+    is broadcast once its size is proven, so records are parsed where they
+    lie and never shuffled by file (one file may hold most records)."""
+    from quadro.sources.tables import bounded_side
+
+    return data.join(bounded_side(hdr), "arquivo", "inner")
 
 
 def field_by_name(name: str) -> Column:

@@ -66,10 +66,13 @@ def dedup_reloads_batch(batch: DataFrame, batch_id: int, out_dir: str, seen_dir:
     """Keep the rows of each file's first load: the load time remembered
     from earlier batches, or for a file first seen now, the earliest load
     time of this batch."""
+    from quadro.sources.tables import bounded_side
+
     spark = batch.sparkSession
-    seen = _earlier_batches(spark, seen_dir, batch_id, f"{FILE} STRING, first_load TIMESTAMP_NTZ")
+    seen = bounded_side(_earlier_batches(spark, seen_dir, batch_id, f"{FILE} STRING, first_load TIMESTAMP_NTZ"))
+    # One row per file of this micro-batch: bounded by the files per trigger.
     loads = batch.groupBy(FILE).agg(F.min(LOADED_AT).alias("_batch_first"))
-    j = batch.join(loads, FILE).join(seen, FILE, "left")
+    j = batch.join(F.broadcast(loads), FILE).join(seen, FILE, "left")
     first = F.coalesce(F.col("first_load"), F.col("_batch_first"))
     kept = j.filter(F.col(LOADED_AT) == first).select(*batch.columns)
     kept.write.mode("overwrite").parquet(_batch_dir(out_dir, batch_id))
