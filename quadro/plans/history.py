@@ -25,12 +25,13 @@ TRACKED = ["padrao_cargo", "cod_uorg_lotacao", "situacao_vinculo"]
 
 def latest_per_bond(rows: DataFrame) -> DataFrame:
     """One row per bond: the row of its greatest reference month, and among
-    that month's rows the one loaded last. A single hash aggregate with
-    partial combining, no sort of the bond's rows."""
+    that month's rows the one loaded last (the greatest row when several
+    still differ, so the choice never depends on partitioning). A single
+    hash aggregate with partial combining, no sort of the bond's rows."""
     cols = [c for c in rows.columns if c not in BOND]
-    order = F.struct(F.col("mes"), F.col("_carregado_em"))
-    picked = rows.groupBy(*BOND).agg(F.max_by(F.struct(*cols), order).alias("r"))
-    return picked.select(*BOND, "r.*")
+    key = F.struct(F.col("mes").alias("_m"), F.col("_carregado_em").alias("_t"), F.struct(*cols).alias("r"))
+    picked = rows.groupBy(*BOND).agg(F.max(key).alias("k"))
+    return picked.select(*BOND, "k.r.*")
 
 
 def current_state(rows: DataFrame) -> DataFrame:

@@ -135,3 +135,20 @@ def test_profile_scans_once(spark, sf001):
     assert final.count("FileScan parquet") == 1
     assert "ReusedExchange" in final
     assert "WindowGroupLimit" in final and "Partial" in final
+
+
+def test_results_ignore_partitioning(spark, tiny):
+    from tests.oracle import rows_of_spark
+
+    from quadro.operators import loads
+    from quadro.plans.headcount import bonds_by_org_month
+
+    b = bronze(spark, tiny)
+    spread = b.repartition(7, "nome")
+    for op in (
+        profiling.profile_table,
+        lambda d: bonds_by_org_month(d),
+        lambda d: history.versions(history.month_rows_per_bond(loads.snapshot_rows(d))),
+        lambda d: history.current_state(loads.snapshot_rows(d)).drop("_carregado_em"),
+    ):
+        assert rows_of_spark(op(b)) == rows_of_spark(op(spread))
