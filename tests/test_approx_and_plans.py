@@ -152,3 +152,19 @@ def test_results_ignore_partitioning(spark, tiny):
         lambda d: history.current_state(loads.snapshot_rows(d)).drop("_carregado_em"),
     ):
         assert rows_of_spark(op(b)) == rows_of_spark(op(spread))
+
+
+def test_frequent_values_hot_key_many_partitions(spark):
+    # Made-up column: one value holds a third of the rows, spread over 16
+    # partitions, next to many rare values and one value just under 1%.
+    n = 30_000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot"))
+        .when(F.col("id") % 113 == 1, F.lit("near"))
+        .otherwise(F.concat(F.lit("v"), (F.col("id") % 9000).cast("string")))
+        .alias("a")
+    ).repartition(16)
+    got = {r["value"]: r["n_est"] for r in profiling.frequent_values(df, 0.01, capacity=50).collect()}
+    exact = {r["value"]: r["n"] for r in profiling.value_counts(df).collect()}
+    assert got == {v: c for v, c in exact.items() if c >= 0.01 * n}
+    assert got["hot"] == n // 3
