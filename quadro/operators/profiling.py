@@ -151,17 +151,25 @@ def profile_table(df: DataFrame, k: int = 5, cols: list[str] | None = None) -> D
     )
 
 
-def approx_distinct_counts(df: DataFrame, cols: list[str] | None = None, lg_k: int = 14) -> DataFrame:
+def approx_distinct_counts(
+    df: DataFrame, cols: list[str] | None = None, lg_k: int = 14, buckets: int = 256
+) -> DataFrame:
     """(column_name, approx_distinct) from one pass of HyperLogLog sketches
     (2^lg_k registers each, about 0.8% standard error at lg_k=14). Small
     cardinalities are held as exact coupon lists inside the sketch. Values
     are prefixed with one character before hashing because the sketch skips
-    empty strings, which are values here."""
+    empty strings, which are values here.
+
+    The sketches merge as a two-level tree: first per bucket of input
+    partitions (spread over the shuffle), then a union of at most `buckets`
+    sketches per column, so no single task merges one sketch per input
+    partition."""
     names = cols or df.columns
-    text = text_columns(df, names)
-    one = text.agg(
-        *[F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("v"), F.col(_q(n))), lg_k)).alias(n) for n in names]
+    text = text_columns(df, names).withColumn("_b", F.pmod(F.spark_partition_id(), F.lit(buckets)))
+    level1 = text.groupBy("_b").agg(
+        *[F.hll_sketch_agg(F.concat(F.lit("v"), F.col(_q(n))), lg_k).alias(n) for n in names]
     )
+    one = level1.agg(*[F.hll_sketch_estimate(F.hll_union_agg(F.col(_q(n)))).alias(n) for n in names])
     return one.unpivot([], names, COLUMN, "approx_distinct").select(
         COLUMN, F.coalesce(F.col("approx_distinct"), F.lit(0)).cast("bigint").alias("approx_distinct")
     )

@@ -168,3 +168,14 @@ def test_frequent_values_hot_key_many_partitions(spark):
     exact = {r["value"]: r["n"] for r in profiling.value_counts(df).collect()}
     assert got == {v: c for v, c in exact.items() if c >= 0.01 * n}
     assert got["hot"] == n // 3
+
+
+def test_approx_distinct_over_many_partitions(spark, sf001):
+    b = bronze(spark, sf001)
+    exact = {r["column_name"]: r["n_distinct"] for r in profiling.distinct_counts(b).collect()}
+    approx = {r["column_name"]: r["approx_distinct"]
+              for r in profiling.approx_distinct_counts(b.repartition(40), buckets=7).collect()}
+    for c, n in exact.items():
+        assert (approx[c] == n) if n < 100 else abs(approx[c] - n) <= 0.05 * n, c
+    empty = profiling.approx_distinct_counts(b.limit(0))
+    assert {r["approx_distinct"] for r in empty.collect()} == {0}
