@@ -190,29 +190,45 @@ def ingest_records_batch(
     """Stage this batch's landing records, then parse every file that is
     complete and not yet emitted: all its records 0..last are staged and
     either a later file has started to arrive or the stream is being
-    flushed (`final`). Each step writes under its batch id folder."""
+    flushed (`final`). Each step writes under its batch id folder.
+
+    Records are staged partitioned by file, and completeness is decided from
+    small per-batch file statistics, so a batch reads only those statistics
+    and the records of the files it emits, never the whole staging area."""
     from quadro.plans.ingestion import header_names, parse_register, register_columns, register_records
 
     spark = batch.sparkSession
     staged_root = f"{root}/staged"
-    batch.select("arquivo", "linha", "conteudo", "recebido_em").write.mode("overwrite").parquet(
-        _batch_dir(staged_root, batch_id)
-    )
-    staged = _earlier_batches(spark, staged_root, batch_id + 1, LANDING_SCHEMA).dropDuplicates(["arquivo", "linha"])
-    emitted = _earlier_batches(spark, f"{root}/emitted", batch_id, "arquivo STRING")
-    files = staged.groupBy("arquivo").agg(
+    batch.select("arquivo", "linha", "conteudo", "recebido_em").write.mode("overwrite").partitionBy(
+        "arquivo"
+    ).parquet(_batch_dir(staged_root, batch_id))
+    batch.groupBy("arquivo").agg(
         F.count(F.lit(1)).alias("n"), F.max("linha").alias("last"), F.max("recebido_em").alias("t")
+    ).write.mode("overwrite").parquet(_batch_dir(f"{root}/file_stats", batch_id))
+    stats = _earlier_batches(
+        spark, f"{root}/file_stats", batch_id + 1, "arquivo STRING, n BIGINT, last BIGINT, t TIMESTAMP_NTZ"
     )
+    files = stats.groupBy("arquivo").agg(F.sum("n").alias("n"), F.max("last").alias("last"), F.max("t").alias("t"))
+    emitted = _earlier_batches(spark, f"{root}/emitted", batch_id, "arquivo STRING")
     newest = files.agg(F.max("t")).scalar()
     ready = files.filter((F.col("n") == F.col("last") + 1) & (F.lit(final) | (F.col("t") < newest)))
     ready = ready.join(emitted, "arquivo", "left_anti").select("arquivo")
-    records = register_records(staged.join(ready, "arquivo", "left_semi"), "siape/")
+    names = [r["arquivo"] for r in ready.collect()]
+    ready.write.mode("overwrite").parquet(_batch_dir(f"{root}/emitted", batch_id))
+    if not names:
+        return
+    staged = (
+        spark.read.schema(f"{LANDING_SCHEMA}, batch_id BIGINT")
+        .parquet(staged_root)
+        .filter(F.col("arquivo").isin(*names) & (F.col("batch_id") <= batch_id))
+        .drop("batch_id")
+    )
+    records = register_records(staged, "siape/")
     load_time = dt.datetime.now().replace(microsecond=0)
     cols = register_columns(table_columns, header_names(records))
     rows, rejected = parse_register(records, cols, load_time)
     rows.write.mode("overwrite").parquet(_batch_dir(f"{root}/rows", batch_id))
     rejected.write.mode("overwrite").parquet(_batch_dir(f"{root}/rejected", batch_id))
-    ready.write.mode("overwrite").parquet(_batch_dir(f"{root}/emitted", batch_id))
 
 
 def run_ingest_records(stream: DataFrame, root: str, checkpoint: str, table_columns: list[str]) -> None:
@@ -232,8 +248,8 @@ def run_ingest_records(stream: DataFrame, root: str, checkpoint: str, table_colu
 def flush_ingest_records(spark: SparkSession, root: str, table_columns: list[str]) -> None:
     """Emit every complete file still waiting once the source has drained;
     it runs as one more batch after the last committed one."""
-    staged = f"{root}/staged"
-    last = spark.read.parquet(staged).agg(F.max("batch_id")).first()[0]
+    stats = f"{root}/file_stats"
+    last = spark.read.parquet(stats).agg(F.max("batch_id")).first()[0]
     empty = spark.createDataFrame([], LANDING_SCHEMA)
     ingest_records_batch(empty, int(last) + 1, root, table_columns, final=True)
 
