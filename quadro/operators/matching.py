@@ -5,13 +5,13 @@ to known people (rows with a valid CPF in either register) by name,
 admission date and organisation. Candidate pairs come only from equi-joins
 on blocking keys, never from comparing every row with every person:
 
-* ``name``: the same normalised name key;
+* ``name``: the same normalised name key and the same organisation;
 * ``admission``: the same admission date and organisation;
 * ``sound``: the same phonetic code of the first and last name and the same
   admission date (spelling variants of one admission).
 
-Every key includes the exact name or a date, so blocks stay small even in
-the largest organisation.
+Every key pairs a name with an organisation or a date, so a common name or
+the largest organisation alone never forms a block.
 
 Each candidate is scored by name similarity (1 - Levenshtein distance /
 longer length) plus agreement of admission date and organisation, and each
@@ -75,7 +75,12 @@ def link_rows_without_cpf(active: DataFrame, retired: DataFrame, threshold: floa
         "cpf_vinculado", "id_vinculado", F.col("k").alias("k2"), F.col("admissao").alias("adm2"),
         F.col("org").alias("org2"), F.col("sound").alias("sound2"),
     )
-    by_name = lost.join(right, lost["k"] == right["k2"]).select(*left_cols, *right.columns).withColumn("regra", F.lit("name"))
+    by_name = (
+        lost.filter(F.col("org").isNotNull())
+        .join(right, (lost["k"] == right["k2"]) & (lost["org"] == right["org2"]))
+        .select(*left_cols, *right.columns)
+        .withColumn("regra", F.lit("name"))
+    )
     by_adm = (
         lost.filter(F.col("admissao").isNotNull() & F.col("org").isNotNull())
         .join(right, (lost["admissao"] == right["adm2"]) & (lost["org"] == right["org2"]))
