@@ -6,7 +6,7 @@ admission date and organisation. Candidate pairs come only from equi-joins
 on blocking keys, never from comparing every row with every person:
 
 * ``name``: the same normalised name key and the same organisation;
-* ``admission``: the same admission date and organisation;
+* ``admission``: the same admission date, organisation and first name;
 * ``sound``: the same phonetic code of the first and last name and the same
   admission date (spelling variants of one admission).
 
@@ -73,7 +73,7 @@ def link_rows_without_cpf(active: DataFrame, retired: DataFrame, threshold: floa
     left_cols = ["registro", ID, "matricula", "nome", "cpf_status", "k", "admissao", "org"]
     right = known.select(
         "cpf_vinculado", "id_vinculado", F.col("k").alias("k2"), F.col("admissao").alias("adm2"),
-        F.col("org").alias("org2"), F.col("sound").alias("sound2"),
+        F.col("org").alias("org2"), F.col("sound").alias("sound2"), F.col("first").alias("first2"),
     )
     by_name = (
         lost.filter(F.col("org").isNotNull())
@@ -83,7 +83,10 @@ def link_rows_without_cpf(active: DataFrame, retired: DataFrame, threshold: floa
     )
     by_adm = (
         lost.filter(F.col("admissao").isNotNull() & F.col("org").isNotNull())
-        .join(right, (lost["admissao"] == right["adm2"]) & (lost["org"] == right["org2"]))
+        .join(
+            right,
+            (lost["admissao"] == right["adm2"]) & (lost["org"] == right["org2"]) & (lost["first"] == right["first2"]),
+        )
         .select(*left_cols, *right.columns)
         .withColumn("regra", F.lit("admission"))
     )
