@@ -23,14 +23,10 @@ def bounded_side(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
 
     Without cost-based statistics Spark sizes an aggregate like its input,
     so at scale it would plan a shuffle of the large side and only switch to
-    a broadcast after that shuffle ran. Here the small table is computed
-    once into the shared checkpoint folder, counted, and broadcast when the
+    a broadcast after that shuffle ran. Here the small table is counted
+    first (a pass over the few columns it needs) and broadcast when the
     count proves it small; above the bound it joins by shuffle."""
-    from quadro.session import checkpoint_root
-
-    checkpoint_root(small.sparkSession)
-    fixed = small.checkpoint(eager=True)
-    return F.broadcast(fixed) if fixed.count() <= max_rows else fixed
+    return F.broadcast(small) if small.count() <= max_rows else small
 
 
 def join_small(
