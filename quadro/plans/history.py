@@ -198,18 +198,23 @@ def monthly_movements(spark: SparkSession, base_dir: str) -> DataFrame:
             F.col(f"{c}__n") | F.col(f"p_{c}__n") | ~F.col(f"{c}__v").eqNullSafe(F.col(f"p_{c}__v"))
         )
 
+    counts = ["admissions", "exits", "unit_changes", "grade_changes", "status_changes"]
     per_month = j.groupBy("mes").agg(
+        F.max(in_m.cast("int")).alias("_present"),
         F.count_if(in_m & ~in_p).alias("admissions"),
         F.count_if(in_p & ~in_m).alias("exits"),
         F.count_if(changed("cod_uorg_lotacao")).alias("unit_changes"),
         F.count_if(changed("padrao_cargo")).alias("grade_changes"),
         F.count_if(changed("situacao_vinculo")).alias("status_changes"),
     )
-    months = snap.select("mes").distinct()
-    first = months.agg(F.min("mes")).scalar()
-    return months.filter(F.col("mes") > F.lit(first)).join(per_month, "mes", "left").select(
-        "mes", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in
-                 ["admissions", "exits", "unit_changes", "grade_changes", "status_changes"]]
+    # One row per calendar month from here on: ranking the months in one
+    # partition is cheap, and it keeps the "after the first month" test out
+    # of the scans below.
+    months = per_month.filter(F.col("_present") == 1).withColumn(
+        "_order", F.row_number().over(Window.orderBy("mes"))
+    )
+    return months.filter(F.col("_order") > 1).select(
+        "mes", *[F.col(c).cast("bigint").alias(c) for c in counts]
     )
 
 
