@@ -35,10 +35,22 @@ def id_key_components(ids: DataFrame, links: DataFrame, id_col: str, key_col: st
     for _ in range(max_rounds):
         key_label = links.join(label, id_col).groupBy(key_col).agg(F.min("label").alias("label"))
         offered = links.join(key_label, key_col).groupBy(id_col).agg(F.min("label").alias("offer"))
+        hooked = label.join(offered, id_col, "left").select(
+            id_col,
+            "label",
+            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("new"),
+        )
+        # Shortcut: an id also takes the label of its label (labels are ids),
+        # so long chains collapse in a logarithmic number of rounds.
+        via = hooked.select(F.col(id_col).alias("_via"), F.col("new").alias("_via_label"))
         new = (
-            label.join(offered, id_col, "left")
-            .select(id_col, F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                    (F.col("offer") < F.col("label")).alias("_moved"))
+            hooked.join(via, hooked["new"] == via["_via"], "left")
+            .select(
+                id_col,
+                F.least(F.col("new"), F.coalesce(F.col("_via_label"), F.col("new"))).alias("new"),
+                "label",
+            )
+            .select(id_col, F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("_moved"))
         )
         new = _cut(new)
         moved = new.filter(F.col("_moved")).count()

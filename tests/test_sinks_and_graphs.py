@@ -108,3 +108,19 @@ def test_deep_chain(spark):
     got = graph.ancestor_paths(df, "cod", "pai", "sigla").filter(F.col("cod") == n).first()
     assert got["depth"] == n - 1 and got["root"] == 1 and got["path"].count(" > ") == n - 1
     assert got["ancestors"] == list(range(1, n))
+
+
+def test_components_of_a_long_chain(spark):
+    # Made-up chain id1 - k1 - id2 - k2 - ... - id400: one component.
+    n = 400
+    links = [(i, f"k{i}") for i in range(1, n)] + [(i + 1, f"k{i}") for i in range(1, n)]
+    got = graph.id_key_components(
+        spark.createDataFrame([(i,) for i in range(1, n + 1)], "id BIGINT"),
+        spark.createDataFrame(links, "id BIGINT, cpf STRING"),
+        "id",
+        "cpf",
+        max_rounds=30,
+    )
+    rows = got.collect()
+    assert {r["person_id"] for r in rows} == {1}
+    assert {(r["n_ids"], r["n_cpfs"]) for r in rows} == {(n, n - 1)}
