@@ -41,16 +41,20 @@ def _batch_dir(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists, asked of the file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def _earlier_batches(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
-    """Rows written by batches before `batch_id` (empty when none)."""
-    try:
-        return spark.read.schema(f"{schema}, batch_id BIGINT").parquet(root).filter(F.col("batch_id") < batch_id).drop(
-            "batch_id"
-        )
-    except Exception as e:  # the folder does not exist before the first batch
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return spark.createDataFrame([], schema)
-        raise
+    """Rows written by batches before `batch_id` (empty before the first)."""
+    if not _exists(spark, root):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, batch_id BIGINT").parquet(root).filter(F.col("batch_id") < batch_id).drop(
+        "batch_id"
+    )
 
 
 def _wait(query) -> None:
