@@ -10,6 +10,7 @@ from quadro.plans.common import REFERENCE_MONTH, bronze, units
 
 
 def unit_paths(u: DataFrame) -> DataFrame:
+    """Root, depth, acronym path and ancestor codes of every org unit."""
     return graph.ancestor_paths(u, "cod_uorg", "cod_uorg_pai", "sigla_uorg")
 
 

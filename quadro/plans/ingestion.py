@@ -23,6 +23,7 @@ LINEAGE = ("_arquivo_origem", "_carregado_em")
 
 
 def register_records(landing_rows: DataFrame, folder: str) -> DataFrame:
+    """Records of the register files under `folder`, decoded from Latin-1."""
     return lz.decoded(lz.files_under(landing_rows, folder), LATIN1)
 
 
@@ -372,6 +373,7 @@ def generic_csv_profile(landing_rows: DataFrame) -> DataFrame:
 
 
 def infer_type(filled: int, ints: int, nums: int, bools: int) -> str:
+    """The narrowest type all non-empty values of a column support."""
     if ints == filled:
         return "bigint"
     if nums == filled:

@@ -33,6 +33,7 @@ def workforce_fact(spark: SparkSession, base_dir: str, month: str = REFERENCE_MO
 
 
 def write_workforce_fact(fact: DataFrame, database: str) -> None:
+    """Replace the panel fact table dm_forca_trabalho."""
     store.replace_table(fact, database, "dm_forca_trabalho")
 
 

@@ -97,6 +97,7 @@ def run_dedup_reloads(stream: DataFrame, out_dir: str, seen_dir: str, checkpoint
 
 
 def read_batches(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFrame:
+    """All rows the batches wrote under `out_dir`, in the given columns."""
     return spark.read.parquet(out_dir).select(*columns)
 
 
