@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +16,13 @@ from quadro.llm.common import GOLDEN, WordHashes, connected, documents, mix, shi
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# A pair at similarity 0.8 shares no band with probability (1 - 0.8^7)^36 = 0.0002.
-BANDS, BAND_WIDTH = 36, 7
-FIRST_SLAB = 2.0**-7
+# A pair at similarity 0.8 shares no band with probability (1 - 0.8^6)^28 = 0.0002.
+BANDS, BAND_WIDTH = 28, 6
+FIRST_SLAB = 0.125
+CELLS_AT_ONCE = 50_000
 
 
+@lru_cache
 def _dart_counts(mean: float) -> np.ndarray:
     """Cumulative Poisson probabilities of 0, 1, 2, ... darts in an area."""
     most = int(mean + 12 * math.sqrt(mean) + 12)
@@ -40,7 +43,7 @@ def throw_darts(cells: np.ndarray, owner: np.ndarray, n: int, k: int) -> np.ndar
     start, end, slab = 0.0, FIRST_SLAB, 0
     while len(cells):
         slab += 1
-        seed = mix(cells ^ (GOLDEN * np.uint64(slab)))
+        seed = mix(cells ^ mix(np.full(1, slab, np.uint64)))
         uniform = (seed >> np.uint64(11)) * 2.0**-53
         darts = np.searchsorted(_dart_counts(end - start), uniform, side="right")
         cell = np.repeat(np.arange(len(cells)), darts)
@@ -72,9 +75,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = np.zeros((len(cells), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
         for i in range(BAND_WIDTH):
             keys = mix(keys * GOLDEN + ranks[:, i::BAND_WIDTH])
-        bands = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.view(np.int64).ravel())
         # Texts without words have no neighbours.
-        bands = pa.array([b if len(c) else None for b, c in zip(bands.to_pylist(), cells, strict=True)], pa.list_(pa.int64()))
+        bands = pa.array([b if len(c) else None for b, c in zip(keys.view(np.int64), cells, strict=True)], pa.list_(pa.int64()))
         return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(prints, pa.string()), bands], ["doc_id", "print", "bands"])
 
     for batch in batches:
@@ -84,7 +86,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             prints.append(text_hash)
             cells.append(unit_cells(shingles(known.of(text.lower().split()), SHINGLE_WORDS)))
             size += len(cells[-1])
-            if size > 500_000:
+            if size > CELLS_AT_ONCE:
                 yield flush(ids, prints, cells)
                 ids, prints, cells, size = [], [], [], 0
         if ids:

@@ -16,13 +16,12 @@ def similarity(a, b):
 
 
 def brute_force(rows):
-    texts = {i: t for i, t in rows if i is not None}
-    label = {i: i for i in texts}
-    for _ in texts:
-        for a in texts:
-            for b in texts:
-                if (texts[a] or "").split() and (texts[b] or "").split() and similarity(texts[a], texts[b]) >= 0.8:
-                    label[a] = label[b] = min(label[a], label[b])
+    label = {i: i for i, _ in rows}
+    with_words = [(i, t) for i, t in rows if (t or "").split()]
+    links = [(a, b) for a, s in with_words for b, t in with_words if a < b and similarity(s, t) >= 0.8]
+    for _ in rows:
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
     return label
 
 
