@@ -117,46 +117,38 @@ def similar_links(bands: DataFrame, docs: DataFrame, similarity: float = SIMILAR
 
     Comparing all members of a band grows with the square of its size.
     Instead, each round compares a band's members with a few pivots only, one
-    at first and four times as many each round. The distance is a metric, so
-    a member linked to a pivot needs no further comparison once every member
-    not linked to that pivot is too far from it to reach the member. Bands
-    whose members already belong to one group are done as well."""
+    at first and four times as many each round, until every member has been a
+    pivot or the band has nothing left to connect. Members of one group are
+    not compared any more. Nor are members whose distances to the band's first
+    pivot differ by more than a link spans: the distance is a metric."""
     reach = 1 - similarity + 1e-9
     sizes = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     active = stored(bands.join(sizes, "band").select("band", "doc"), "bands")
     texts = docs.select(F.col("doc_id").alias("doc"), "text").join(active.select("doc").distinct(), "doc", "left_semi")
     texts = stored(texts.dropDuplicates(["doc"]), "texts")
-    links, pivots = None, 1
+    active = active.withColumns({"label": F.col("doc"), "near": F.lit(0.0)})
+    links, pivots = bands.sparkSession.createDataFrame([], "a long, b long"), 1
     while active.limit(1).count():
-        # The smallest ids lead, so that copies meet the same pivot in every band.
-        lead = active.groupBy("band").agg(F.min("doc").alias("b")) if pivots == 1 else (
-            active.groupBy("band", F.pmod(F.xxhash64("doc"), F.lit(pivots)).alias("part")).agg(F.min("doc").alias("b")).drop("part")
-        )
-        pairs = active.join(lead, "band").where("doc <> b").select("band", F.col("doc").alias("a"), "b")
-        pairs = stored(pairs, "pairs")
+        # The same documents lead in every band, so that pairs repeat and are measured once.
+        part = F.pmod(F.xxhash64("doc"), F.lit(pivots)).alias("part")
+        lead = active.groupBy("band", part).agg(F.min(F.struct("doc", "label", "near")).alias("lead")).select("band", "lead")
+        pairs = active.join(lead, "band").where((F.col("label") != F.col("lead.label")) & (F.abs(F.col("near") - F.col("lead.near")) <= reach))
+        pairs = stored(pairs.select("band", F.col("doc").alias("a"), F.col("lead.doc").alias("b")), "pairs")
         once = pairs.select(F.least("a", "b").alias("b"), F.greatest("a", "b").alias("a")).distinct()
         named = once.join(texts.withColumnRenamed("doc", "a"), "a")
         named = named.join(texts.select(F.col("doc").alias("b"), F.col("text").alias("pivot_text")), "b")
         measured = stored(named.select("a", "b", "text", "pivot_text").mapInArrow(_measure, "a long, b long, distance double"), "distances")
-        new = measured.where(F.col("distance") <= reach).select("a", "b")
-        links = new if links is None else stored(links.union(new), "links")
-
-        both = measured.union(measured.select("b", "a", "distance"))
-        pairs = pairs.join(both, ["a", "b"])
-        linked = F.col("distance") <= reach
-        nearest = pairs.groupBy("band", "b").agg(F.min(F.when(~linked, F.col("distance"))).alias("outsider"))
-        settled = pairs.where(linked).join(nearest, ["band", "b"]).where(
-            F.col("outsider").isNull() | (F.col("outsider") > F.col("distance") + reach)
-        )
-        done = settled.select("band", F.col("a").alias("doc")).union(lead.select("band", F.col("b").alias("doc"))).distinct()
-        active = stored(active.join(done, ["band", "doc"], "left_anti"), "bands")
-        if active.limit(1).count():
-            group = connected(links)
-            active = active.join(group.withColumnRenamed("node", "doc"), "doc", "left").withColumn("label", F.coalesce("label", "doc"))
-            mixed = active.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-            active = stored(active.join(mixed, "band").select("band", "doc"), "bands")
+        links = stored(links.union(measured.where(F.col("distance") <= reach).select("a", "b")), "links")
+        if pivots == 1:
+            active = pairs.join(measured, ["a", "b"]).select("band", F.col("a").alias("doc"), F.col("distance").alias("near"))
+        else:
+            active = active.join(lead.select("band", F.col("lead.doc").alias("doc")), ["band", "doc"], "left_anti").drop("label")
+        groups = connected(links).withColumnRenamed("node", "doc")
+        active = stored(active.join(groups, "doc", "left").select("band", "doc", F.coalesce("label", "doc").alias("label"), "near"), "bands")
+        mixed = active.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+        active = stored(active.join(mixed.select("band"), "band", "left_semi"), "bands")
         pivots *= 4
-    return links if links is not None else bands.sparkSession.createDataFrame([], "a long, b long")
+    return links
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
