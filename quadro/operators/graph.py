@@ -9,6 +9,8 @@ recomputes the last round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def id_key_components(ids: DataFrame, links: DataFrame, id_col: str, key_col: str, max_rounds: int = 100) -> DataFrame:
+def id_key_components(ids: DataFrame, links: DataFrame, id_col: str, key_col: str, max_rounds: int | None = None) -> DataFrame:
     """Connected components of a bipartite graph of ids and keys.
 
     `ids` holds every id (one column `id_col`); `links` holds distinct
@@ -28,11 +30,13 @@ def id_key_components(ids: DataFrame, links: DataFrame, id_col: str, key_col: st
     moves the smallest label id -> key -> id, until no label changes. The
     result has one row per id: id_col, person_id (smallest id of its
     component), n_ids and n_cpfs (distinct ids and keys in the component).
+    Labels only ever fall, so the loop ends; `max_rounds` is for callers that
+    want an error instead of a long run.
     """
     # Both inputs are read in every round: materialise them once.
     links = _cut(links.select(id_col, key_col))
     label = _cut(ids.select(id_col, F.col(id_col).alias("label")))
-    for _ in range(max_rounds):
+    for done in count(1):
         key_label = links.join(label, id_col).groupBy(key_col).agg(F.min("label").alias("label"))
         offered = links.join(key_label, key_col).groupBy(id_col).agg(F.min("label").alias("offer"))
         hooked = label.join(offered, id_col, "left").select(
@@ -57,8 +61,8 @@ def id_key_components(ids: DataFrame, links: DataFrame, id_col: str, key_col: st
         label = new.drop("_moved")
         if moved == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+        if done == max_rounds:
+            raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     sizes = label.groupBy("label").agg(F.count(F.lit(1)).alias("n_ids"))
     keys = links.join(label, id_col).groupBy("label").agg(F.count_distinct(key_col).alias("n_cpfs"))
     return (

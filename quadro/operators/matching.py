@@ -15,7 +15,9 @@ the largest organisation alone never forms a block.
 
 Each candidate is scored by name similarity (1 - Levenshtein distance /
 longer length) plus agreement of admission date and organisation, and each
-row keeps its best-scoring person above a threshold. A candidate found by
+row keeps its best-scoring person above a threshold. Text that is no date
+(`Sem informação`) neither forms a block nor counts as agreement, and a row
+whose best score several people share is reported as ambiguous. A candidate found by
 several blocking keys counts once.
 """
 
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadro.functions.cpf import cpf_status, valid_cpf_keys, with_cpf_digits
+from quadro.functions.dates import parse_br_date
 from quadro.functions.text import name_key
 
 ID = "id_servidor_portal"
@@ -33,7 +36,7 @@ ID = "id_servidor_portal"
 def _people_rows(active: DataFrame, retired: DataFrame) -> DataFrame:
     a = active.select(
         F.lit("cadastro_bronze").alias("registro"), ID, "matricula", "nome", "cpf",
-        F.col("data_ingresso_orgao").alias("admissao"), F.col("cod_org_lotacao").alias("org"),
+        parse_br_date("data_ingresso_orgao").cast("string").alias("admissao"), F.col("cod_org_lotacao").alias("org"),
     )
     r = retired.select(
         F.lit("aposentados_bronze").alias("registro"), ID, "matricula", "nome", "cpf",
@@ -55,7 +58,8 @@ def link_rows_without_cpf(active: DataFrame, retired: DataFrame, threshold: floa
     cpf_vinculado, id_vinculado, score, regra): the best known person for
     each distinct register row without a usable CPF, when its score reaches
     `threshold` (name similarity 0..1, plus 0.1 each for equal admission
-    date and organisation, capped at 1)."""
+    date and organisation, capped at 1). If people with different CPFs share
+    the best score, both links are null and `regra` is 'ambiguous'."""
     rows = _people_rows(active, retired)
     known = _keys(
         valid_cpf_keys(
@@ -107,12 +111,18 @@ def link_rows_without_cpf(active: DataFrame, retired: DataFrame, threshold: floa
         F.max("score").alias("score"), F.min("regra").alias("regra")
     )
     best = per_pair.filter(F.col("score") >= threshold)
-    w = Window.partitionBy("registro", ID, "matricula", "nome", "cpf_status", "admissao", "org").orderBy(
-        F.col("score").desc(), F.col("cpf_vinculado"), F.col("id_vinculado")
+    row = ["registro", ID, "matricula", "nome", "cpf_status", "admissao", "org"]
+    top = best.withColumn("_top", F.max("score").over(Window.partitionBy(*row))).filter(F.col("score") == F.col("_top"))
+    people = top.groupBy(*row).agg(
+        F.min(F.struct("cpf_vinculado", "id_vinculado", "regra")).alias("p"),
+        F.max("cpf_vinculado").alias("other"),
+        F.max("score").alias("score"),
     )
-    return (
-        best.withColumn("_r", F.row_number().over(w))
-        .filter(F.col("_r") == 1)
-        .select("registro", ID, "matricula", "nome", "cpf_status", "cpf_vinculado", "id_vinculado",
-                F.round("score", 4).alias("score"), "regra")
+    one = F.col("p.cpf_vinculado") == F.col("other")
+    return people.select(
+        "registro", ID, "matricula", "nome", "cpf_status",
+        F.when(one, F.col("p.cpf_vinculado")).alias("cpf_vinculado"),
+        F.when(one, F.col("p.id_vinculado")).alias("id_vinculado"),
+        F.round("score", 4).alias("score"),
+        F.when(one, F.col("p.regra")).otherwise("ambiguous").alias("regra"),
     )

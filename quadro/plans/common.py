@@ -52,8 +52,8 @@ SQL_GRADE_NUM = """(CASE
        + CASE regexp_extract(upper(trim({c}, {ws})), '^X{{0,3}}(.*)$', 1)
            WHEN '' THEN 0 WHEN 'I' THEN 1 WHEN 'II' THEN 2 WHEN 'III' THEN 3 WHEN 'IV' THEN 4
            WHEN 'V' THEN 5 WHEN 'VI' THEN 6 WHEN 'VII' THEN 7 WHEN 'VIII' THEN 8 WHEN 'IX' THEN 9 END AS INTEGER)
-  WHEN regexp_full_match(trim({c}, {ws}), '[0-9]{{1,18}}')
-       AND CAST(trim({c}, {ws}) AS BIGINT) BETWEEN 1 AND 999 THEN CAST(trim({c}, {ws}) AS INTEGER)
+  WHEN regexp_full_match(trim({c}, {ws}), '0*[1-9][0-9]{{0,2}}')
+  THEN CAST(ltrim(trim({c}, {ws}), '0') AS INTEGER)
 END)"""
 
 

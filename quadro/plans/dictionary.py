@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from quadro.functions.register import INTEGER_PATTERN, NUMBER_PATTERN
 from quadro.plans.common import bronze
 
-# Descriptions of the register's main columns, as the audit report gives them.
+# What the register's main columns hold.
 REGISTER_DESCRIPTIONS = [
-    ("id_servidor_portal", "Identificador único do sistema de origem."),
-    ("nome", "Nome completo do servidor."),
-    ("cpf", "Cadastro de Pessoa Física (chave de identificação)."),
-    ("matricula", "Matrícula funcional no órgão."),
-    ("descricao_cargo", "Nome do cargo (ex: Bibliotecário, Professor)."),
-    ("padrao_cargo", "Nível salarial/carreira (Campo crítico)."),
-    ("uorg_lotacao", "Unidade organizacional de lotação."),
+    ("id_servidor_portal", "Código da pessoa no portal; repete-se entre vínculos e meses."),
+    ("nome", "Nome da pessoa, como digitado no órgão."),
+    ("cpf", "CPF em qualquer notação; pode vir mascarado ou ausente."),
+    ("matricula", "Número do vínculo no órgão, com sete dígitos."),
+    ("descricao_cargo", "Título do cargo ocupado."),
+    ("padrao_cargo", "Padrão de vencimento, em algarismos romanos ou arábicos."),
+    ("uorg_lotacao", "Unidade em que a pessoa trabalha."),
 ]
 
 

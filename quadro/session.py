@@ -44,9 +44,8 @@ def build_session(master: str | None = None, app_name: str = "quadro", conf: dic
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 
-    On a cluster the operator names it (a distributed file system path). Only
-    when it is unset, as in a local session, a folder under the warehouse is
-    taken instead, so lineage can still be cut.
+    On a cluster the setting is required, as executors must share the folder.
+    A local session without it takes a folder under the warehouse.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -54,6 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
