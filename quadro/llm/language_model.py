@@ -136,9 +136,10 @@ def features(codes: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(axis=1, keepdims=True)
-    np.exp(x, out=x)
-    x /= x.sum(axis=1, keepdims=True)
+    """Shares that sum to one. Values lie within a few units of a log share;
+    the clipping only keeps the exponentials of outliers finite."""
+    np.exp(np.clip(x, -80, 80, out=x), out=x)
+    x /= (x @ np.ones(x.shape[1], x.dtype))[:, None]
     return x
 
 
@@ -154,12 +155,26 @@ def predict(weights: Weights, vocabulary: Vocabulary, codes: np.ndarray, at: np.
     return found, _softmax(logits), head, rows, _softmax(weights.by_class[rows] + vocabulary.slot_start[target])
 
 
+def _sum_groups(values: np.ndarray, starts: np.ndarray, few: int = 4) -> np.ndarray:
+    """Sums of consecutive rows, a group beginning at each of `starts`. Small
+    groups are added side by side, the i-th rows of all at once."""
+    sizes = np.diff(np.append(starts, len(values)))
+    total, small = values[starts], sizes <= few
+    for i in range(1, few):
+        some = np.flatnonzero(small & (sizes > i))
+        total[some] += values[starts[some] + i]
+    ones = np.ones(sizes.max(), values.dtype)
+    for i in np.flatnonzero(~small):
+        total[i] = ones[: sizes[i]] @ values[starts[i] : starts[i] + sizes[i]]
+    return total
+
+
 def _descend(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
     """One step on the touched rows: gradients of equal rows are summed first."""
     order = np.argsort(rows, kind="stable")
     ordered = rows[order]
     starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
-    total = np.add.reduceat(gradient[order], starts, axis=0)
+    total = _sum_groups(gradient[order], starts)
     touched = ordered[starts]
     squares[touched] += (total**2).mean(axis=1)
     weights[touched] -= rate * total / np.sqrt(squares[touched])[:, None]
