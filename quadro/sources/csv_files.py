@@ -46,6 +46,13 @@ def header_columns(spark: SparkSession, path: str, sep: str, encoding: str) -> l
     return _reader(spark, sep, encoding, False).csv(path).columns
 
 
+def _has_separators(record, sep: str, n: int):
+    """Whether a record has at least `n` separators outside quotes. Quoted
+    fields are cut out only where the plain count reaches `n`."""
+    count = lambda text: F.length(text) - F.length(F.replace(text, F.lit(sep), F.lit("")))
+    return F.when(count(record) >= n * len(sep), count(F.regexp_replace(record, '"[^"]*"', "")) >= n * len(sep)).otherwise(False)
+
+
 def scan_csv_dialect(
     spark: SparkSession,
     path: str,
@@ -68,8 +75,8 @@ def scan_csv_dialect(
         fields = list(schema.fields)
     else:
         fields = [T.StructField(c, T.StringType()) for c in header_columns(spark, path, sep, encoding)]
-    # One column more than the header: a record with too many fields fills
-    # it, which marks it long without parsing the record twice.
+    # One column more than the header, so that a record of the right length
+    # counts as incomplete and only one of exactly one field too many as whole.
     read_schema = T.StructType(
         [T.StructField(f.name, T.StringType()) for f in fields]
         + [T.StructField(EXTRA, T.StringType()), T.StructField(CORRUPT, T.StringType())]
@@ -77,15 +84,16 @@ def scan_csv_dialect(
     raw = (
         _reader(spark, sep, encoding, multiline)
         .option("mode", "PERMISSIVE")
+        .option("columnPruning", False)  # a record's length is judged by all its fields
         .option("columnNameOfCorruptRecord", CORRUPT)
         .schema(read_schema)
         .csv(path)
     )
-    long_flag = F.col(EXTRA).isNotNull()
+    long_flag = F.col(EXTRA).isNotNull() | F.col(CORRUPT).isNull() | _has_separators(F.col(CORRUPT), sep, len(fields))
     set_aside = raw.filter(long_flag).select(
         F.input_file_name().alias("arquivo"),
         F.coalesce(
-            F.col(CORRUPT), F.concat_ws(sep, *[F.col(f"`{f.name}`") for f in fields], F.col(EXTRA))
+            F.col(CORRUPT), F.concat_ws(sep, *[F.coalesce(F.col(f"`{c}`"), F.lit("")) for c in raw.columns[:-1]])
         ).alias("conteudo"),
     )
     if long_records == "fail":

@@ -58,6 +58,16 @@ def test_long_records_fail_or_are_set_aside(spark, scratch_dir):
     assert [r["conteudo"] for r in aside.collect()] == ["6;7;8;9"]
 
 
+def test_long_records_with_empty_extra_fields(spark, scratch_dir):
+    text = 'A;B;C\n1;2;3\n6;7;8;\n6;7;8;;9\n6;7;8;;\n"a;b;c;d";";";x\n;;\n'
+    path = _write(scratch_dir, "long_empty.csv", text)
+    with pytest.raises(ValueError):
+        csv_files.scan_csv_dialect(spark, path)
+    rows, aside = csv_files.scan_csv_dialect(spark, path, long_records="set_aside")
+    assert {tuple(r) for r in rows.collect()} == {("1", "2", "3"), ("a;b;c;d", ";", "x"), (None, None, None)}
+    assert sorted(r["conteudo"] for r in aside.collect()) == ["6;7;8;", "6;7;8;;", "6;7;8;;9"]
+
+
 def test_quoted_line_break_and_crlf(spark, scratch_dir):
     text = 'A;B\r\n1;"x\r\ny"\r\n2;z\r\n'
     path = _write(scratch_dir, "crlf.csv", text)
