@@ -77,6 +77,21 @@ def id_key_components(ids: DataFrame, links: DataFrame, id_col: str, key_col: st
     )
 
 
+def reachable(links: DataFrame, node_col: str, parent_col: str) -> DataFrame:
+    """All pairs (node, ancestor) that parent links lead to, cycles included,
+    where a node is its own ancestor. Each round doubles the length of the
+    walks covered; the loop ends when no pair is new."""
+    pairs = _cut(links.select(F.col(node_col).alias("node"), F.col(parent_col).alias("ancestor")).distinct())
+    known = pairs.count()
+    while known:
+        further = pairs.select(F.col("node").alias("ancestor"), F.col("ancestor").alias("next"))
+        pairs = _cut(pairs.union(pairs.join(further, "ancestor").select("node", "next")).distinct())
+        before, known = known, pairs.count()
+        if known == before:
+            break
+    return pairs
+
+
 def ancestor_paths(
     nodes: DataFrame, node_col: str, parent_col: str, label_col: str, sep: str = " > "
 ) -> DataFrame:

@@ -48,7 +48,8 @@ def headcount_rollup_hierarchy(spark: SparkSession, base_dir: str, month: str =
 
     Bronze is first reduced to direct bond counts per unit code (one row per
     unit); only that small table is spread over the unit's ancestors, so the
-    roll-up costs units x depth rows whatever the size of the register."""
+    roll-up costs units x depth rows whatever the size of the register.
+    Units on a cycle of parent links are all in each other's subtree."""
     rows = loads.latest_month_rows(bronze(spark, base_dir), month)
     direct = (
         rows.select("id_servidor_portal", "matricula", "cod_uorg_lotacao")
@@ -68,6 +69,12 @@ def headcount_rollup_hierarchy(spark: SparkSession, base_dir: str, month: str =
         ),
         "direct_bonds",
     )
+    # Units on or below a cycle have no path from a root, but ancestors they have.
+    rootless = u.join(paths.filter("ancestors is null").select("cod_uorg"), "cod_uorg", "left_semi")
+    above = graph.reachable(rootless, "cod_uorg", "cod_uorg_pai").filter("node <> ancestor")
+    credited = credited.union(
+        above.join(direct, F.col("node") == F.col("cod_uorg")).select(F.col("ancestor").alias("cod_uorg"), "direct_bonds")
+    )
     subtree = credited.groupBy("cod_uorg").agg(F.sum("direct_bonds").alias("subtree_bonds"))
     return with_direct.join(subtree, "cod_uorg", "left").select(
         "cod_uorg",

@@ -100,15 +100,28 @@ def _jdbc_execute(spark: SparkSession, url: str, statements: list[str]) -> None:
 
 
 def _jdbc_table_exists(spark: SparkSession, url: str, table: str) -> bool:
+    """Whether the table exists, its name in the case the database stores."""
     jvm = spark.sparkContext._jvm
     conn = jvm.java.sql.DriverManager.getConnection(url)
     try:
-        rs = conn.getMetaData().getTables(None, None, table.upper(), None)
+        about = conn.getMetaData()
+        if about.storesLowerCaseIdentifiers():
+            table = table.lower()
+        elif about.storesUpperCaseIdentifiers():
+            table = table.upper()
+        schema, _, name = table.rpartition(".")
+        rs = about.getTables(None, schema or None, name, None)
         return bool(rs.next())
     finally:
         conn.close()
 
 
+def swap_statements(url: str, staging: str, table: str, exists: bool) -> list[str]:
+    """DDL that puts the staging table in the place of `table`."""
+    rename = "RENAME TABLE {} TO {}" if url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
+    return [f"DROP TABLE {table}"] * exists + [rename.format(staging, table.rpartition(".")[2])]
+
+
 def publish_jdbc(df: DataFrame, url: str, table: str, num_partitions: int | None = None) -> None:
     """Replace a database table in one step: write every row to a staging
     table in parallel (one connection per partition, batched inserts), then
@@ -120,11 +133,7 @@ def publish_jdbc(df: DataFrame, url: str, table: str, num_partitions: int | None
     if num_partitions:
         writer = writer.option("numPartitions", num_partitions)
     writer.mode("errorifexists").save()
-    statements = []
-    if _jdbc_table_exists(spark, url, table):
-        statements.append(f"DROP TABLE {table}")
-    statements.append(f"RENAME TABLE {staging} TO {table}")
-    _jdbc_execute(spark, url, statements)
+    _jdbc_execute(spark, url, swap_statements(url, staging, table, _jdbc_table_exists(spark, url, table)))
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, schema: StructType | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quadro.operators import graph
+from quadro.plans.hierarchy import headcount_rollup_hierarchy
 from quadro.sources import store
 
 
@@ -46,6 +47,11 @@ def test_jdbc_publish_round_trip(spark):
     assert [tuple(r) for r in back] == [(2, None, 2.5)]
 
 
+def test_publish_statements_by_database():
+    assert store.swap_statements("jdbc:postgresql://host/db", "s.pub_new", "s.pub", True) == ["DROP TABLE s.pub", "ALTER TABLE s.pub_new RENAME TO pub"]
+    assert store.swap_statements("jdbc:derby:memory:x", "PUB_NEW", "PUB", False) == ["RENAME TABLE PUB_NEW TO PUB"]
+
+
 def _brute_components(ids, links):
     parent = {i: i for i in ids}
 
@@ -101,6 +107,24 @@ def test_ancestor_paths_with_cycle_and_missing_parent(spark):
     assert got[6] == got[7] == got[8] == (None, None, None)
 
 
+def test_reachable_ancestors_on_and_below_a_cycle(spark):
+    df = spark.createDataFrame([(6, 7), (7, 5), (5, 6), (8, 7), (9, 8)], "cod BIGINT, pai BIGINT")
+    got = {tuple(r) for r in graph.reachable(df, "cod", "pai").collect()}
+    ring = {5, 6, 7}
+    assert got == {(a, b) for a in (5, 6, 7, 8, 9) for b in ring} | {(9, 8)}
+    assert graph.reachable(df.limit(0), "cod", "pai").count() == 0
+
+
+def test_subtrees_on_a_cycle_count_all_their_units(spark, scratch_dir):
+    units = [(1, None, "A"), (2, 1, "B"), (6, 7, "F"), (7, 6, "G"), (8, 7, "H")]
+    spark.createDataFrame(units, "cod_uorg BIGINT, cod_uorg_pai BIGINT, sigla_uorg STRING").write.parquet(f"{scratch_dir}/unidades.parquet")
+    bonds = [(i, str(i), unit, "siape/202511_Cadastro.csv") for i, unit in enumerate([1, 2, 2, 6, 7, 8, 8])]
+    columns = "id_servidor_portal BIGINT, matricula STRING, cod_uorg_lotacao BIGINT, _arquivo_origem STRING"
+    spark.createDataFrame(bonds, columns).write.parquet(f"{scratch_dir}/cadastro_bronze.parquet")
+    got = {r["cod_uorg"]: (r["direct_bonds"], r["subtree_bonds"]) for r in headcount_rollup_hierarchy(spark, str(scratch_dir)).collect()}
+    assert got == {1: (1, 3), 2: (2, 2), 6: (1, 4), 7: (1, 4), 8: (2, 2)}
+
+
 def test_deep_chain(spark):
     n = 300
     units = [(i, i - 1 if i > 1 else None, f"U{i}") for i in range(1, n + 1)]
