@@ -383,9 +383,12 @@ def infer_type(filled: int, ints: int, nums: int, bools: int) -> str:
     return "string"
 
 
-def plan_generic_loads(landing_rows: DataFrame) -> tuple[list[tuple[str, str]], list[dict]]:
-    """Decide, from the profile alone, the table schema (first file by
-    arrival) and each file's status. Returns ([(name, type)], [status])."""
+def plan_generic_loads(
+    landing_rows: DataFrame, stored: list[tuple[str, str]] | None = None
+) -> tuple[list[tuple[str, str]], list[dict]]:
+    """Decide, from the profile alone, the table schema (that of the `stored`
+    table, or else of the first file by arrival) and each file's status.
+    Returns ([(name, type)], [status])."""
     lz_files = (
         lz.files_under(landing_rows, HOSPITAL_FOLDER)
         .groupBy("arquivo").agg(F.min("recebido_em").alias("t"))
@@ -399,12 +402,12 @@ def plan_generic_loads(landing_rows: DataFrame) -> tuple[list[tuple[str, str]],
         r["arquivo"]: r["header"]
         for r in lz.headers(lz.decoded(lz.files_under(landing_rows, HOSPITAL_FOLDER), UTF8), ",", lower=False).collect()
     }
-    schema: list[tuple[str, str]] = []
+    schema = list(stored or [])
     statuses = []
     for i, f in enumerate(order):
         rows = {r["key"]: r for r in prof.get(f, [])}
         header = headers.get(f, [])
-        if i == 0:
+        if i == 0 and not stored:
             for name in header:
                 r = rows.get(name.lower())
                 t = infer_type(r["filled"], r["bigint"], r["double"], r["boolean"]) if r else "bigint"
@@ -468,9 +471,10 @@ def load_generic_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_load_generic_csv(spark: SparkSession, landing_rows: DataFrame, database: str, table: str = "internacoes") -> DataFrame:
-    """Create the table from the first file and append every later file
-    that passes; a failing file leaves the table unchanged."""
-    schema, statuses = plan_generic_loads(landing_rows)
+    """Append every file that fits the table, which the first file ever
+    loaded defines; a failing file leaves the table unchanged."""
+    stored = spark.table(f"`{database}`.`{table}`").dtypes if store.table_exists(spark, database, table) else None
+    schema, statuses = plan_generic_loads(landing_rows, stored)
     good = [s["arquivo"] for s in statuses if s["error"] is None]
     rows = _generic_rows(landing_rows, schema).filter(F.col("arquivo").isin(*good)).drop("arquivo")
     store.append_by_name(rows, database, table)

@@ -134,6 +134,19 @@ def test_load_generic_run(spark, sf001):
     assert dict(spark.table(f"{db}.internacoes").dtypes)["OBITO"] == "boolean"
 
 
+def test_generic_run_keeps_the_stored_columns(spark):
+    def files(name, *lines):
+        rows = [(f"entrada/hospital/{name}", i, line.encode(), dt.datetime(2025, 1, 1)) for i, line in enumerate(lines)]
+        return spark.createDataFrame(rows, "arquivo STRING, linha BIGINT, conteudo BINARY, recebido_em TIMESTAMP_NTZ")
+
+    ingestion.run_load_generic_csv(spark, files("a.csv", "ID,NOME", "1,x"), "t_generic_again")
+    second = ingestion.run_load_generic_csv(spark, files("b.csv", "ID,NOME,EXTRA", "2,y,z"), "t_generic_again")
+    assert "EXTRA" in second.first()["error"]
+    third = ingestion.run_load_generic_csv(spark, files("c.csv", "nome,id", "w,3"), "t_generic_again")
+    assert third.first()["error"] is None
+    assert {tuple(r) for r in spark.table("t_generic_again.internacoes").collect()} == {(1, "x"), (3, "w")}
+
+
 def test_load_time_is_lineage(spark, sf001):
     t = dt.datetime(2026, 1, 6, 2, 0, 26)
     rows = ingestion.ingest_active_register(spark, sf001, load_time=t)
