@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,13 +37,20 @@ def ending(word: bytes) -> int:
 ENDING = f"crc32(substring(word, -2, 2)) % {TAIL_CLASSES}"
 
 
+class Codes(dict):
+    """Codes of frequent words; any other word gets the code of its ending."""
+
+    def __missing__(self, word: bytes) -> int:
+        return len(self) + ending(word)
+
+
 @dataclass
 class Vocabulary:
     """Frequent words and how each is coded. Codes below the number of frequent
     words are words; the codes after them stand for all others by ending, and
     the last one for the place before a text."""
 
-    codes: dict[bytes, int]
+    codes: Codes
     counts: np.ndarray
     word_class: np.ndarray  # of every code
     word_slot: np.ndarray  # place within a head class, -1 for tail words
@@ -54,20 +62,14 @@ class Vocabulary:
         """The texts' codes laid end to end with two starts before each, their
         sizes, and the words of each text that are not frequent."""
         start = len(self.word_class) - 1
-        codes, sizes, rare = [], [], []
+        codes, sizes, rare = [np.zeros(0, np.int64)], [], []
         for text in texts:
             words = words_of(text)
-            own = list(map(self.codes.get, words))
-            others = []
-            if None in own:
-                for i, code in enumerate(own):
-                    if code is None:
-                        own[i] = len(self.codes) + ending(words[i])
-                        others.append(words[i])
-            codes += (start, start, *own)
-            sizes.append(len(own))
-            rare.append(others)
-        return np.array(codes, np.int64), np.array(sizes), rare
+            own = np.fromiter(chain((start, start), map(self.codes.__getitem__, words)), np.int64, len(words) + 2)
+            codes.append(own)
+            sizes.append(len(words))
+            rare.append([words[i] for i in np.flatnonzero(own[2:] >= len(self.codes))])
+        return np.concatenate(codes), np.array(sizes, np.int64), rare
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +110,7 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     slots = slots.reshape(HEAD_CLASSES, CLASS_WORDS)
     classes = np.concatenate([slots.sum(axis=1), np.maximum(mass, 0.1)])
     return Vocabulary(
-        dict(zip(words, range(len(words)), strict=True)), n, word_class, word_slot,
+        Codes(zip(words, range(len(words)), strict=True)), n, word_class, word_slot,
         np.log(classes / classes.sum()).astype(np.float32), np.log(slots / slots.sum(axis=1, keepdims=True)).astype(np.float32), np.maximum(mass, 0.1),
     )
 
