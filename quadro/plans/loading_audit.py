@@ -19,7 +19,7 @@ def dedupe_bronze_reloads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rewrite_without_reloads(bronze_rows: DataFrame, database: str, table: str = "cadastro_bronze") -> None:
-    """Atomically replace the bronze table with its deduplicated rows."""
+    """Replace the bronze table with its deduplicated rows."""
     store.replace_table(loads.earliest_load_rows(bronze_rows), database, table)
 
 

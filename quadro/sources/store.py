@@ -1,8 +1,9 @@
-"""Sinks: catalog tables, atomic replacement and JDBC publication.
+"""Sinks: catalog tables, their replacement, and JDBC publication.
 
 Tables live in the session catalog (a Hive metastore on a cluster). A replace
-first writes a staging table and then swaps names, so readers see the old or
-the new contents, never a half-written table.
+first writes a staging table and then swaps names with two renames, so readers
+never see a half-written table; between the renames the name is missing for a
+moment, and a stop just then leaves the old rows under `<table>__previous_...`.
 """
 
 from __future__ import annotations
