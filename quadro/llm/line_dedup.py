@@ -34,10 +34,35 @@ def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
+def common_subsequence(a: list[int], b: list[int]) -> list[tuple[int, int]]:
+    """Places (i, j) of a longest common subsequence. `rows` has a bit for each
+    place of `b`, cleared where one more line of `b` makes it longer."""
+    places: dict[int, int] = {}
+    for j, line in enumerate(b):
+        places[line] = places.get(line, 0) | 1 << j
+    full = (1 << len(b)) - 1
+    a_places = [i for i, line in enumerate(a) if line in places]
+    rows = [full]
+    for i in a_places:
+        shared = rows[-1] & places[a[i]]
+        rows.append((rows[-1] + shared | rows[-1] - shared) & full)
+    pairs, row, j = [], len(a_places), len(b)
+    while row and j:
+        if a[a_places[row - 1]] == b[j - 1]:
+            row, j = row - 1, j - 1
+            pairs.append((a_places[row], j))
+        elif rows[row] >> j - 1 & 1:
+            j -= 1
+        else:
+            row -= 1
+    return pairs[::-1]
+
+
 def patience_align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     """Places (i, j) of equal lines of `a` and `b`, both rising: lines found
     once on either side anchor the alignment, which then goes on between them;
-    equal lines at the edges of a stretch are matched without anchors."""
+    equal lines at the edges of a stretch are matched without anchors, and a
+    stretch without anchors by a longest common subsequence."""
     matched, stretches = [], [(0, len(a), 0, len(b))]
     while stretches:
         a0, a1, b0, b1 = stretches.pop()
@@ -55,11 +80,15 @@ def patience_align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
         if anchors:
             stops = [(a0, b0), *anchors, (a1, b1)]
             stretches += [(i, i2, j, j2) for (i, j), (i2, j2) in zip(stops[:-1], stops[1:], strict=True)]
+        else:
+            matched += [(a0 + i, b0 + j) for i, j in common_subsequence(a[a0:a1], b[b0:b1])]
     return sorted(matched)
 
 
 def common_blocks(a: list[int], a_chars: list[int], b: list[int], least: int = BLOCK_CHARS) -> list[int]:
-    """Places in `a` of the lines in aligned blocks of at least `least` characters."""
+    """Places in `a` of the lines in blocks of at least `least` characters that
+    `b` has as well: those of the alignment, then those that stand in another
+    order or more often in `a`, each around a line of that length."""
     found, block, last = [], [], None
     for pair in [*patience_align(a, b), None]:
         if block and (pair is None or pair != (last[0] + 1, last[1] + 1)):
@@ -69,7 +98,15 @@ def common_blocks(a: list[int], a_chars: list[int], b: list[int], least: int = B
         if pair:
             block.append(pair[0])
             last = pair
-    return found
+    gone, place = set(found), {line: j for j, line in reversed([*enumerate(b)])}
+    for i, line in enumerate(a):
+        if i not in gone and a_chars[i] >= least and line in place:
+            for step in (-1, 1):
+                x, y = i, place[line]
+                while 0 <= x < len(a) and 0 <= y < len(b) and a[x] == b[y] and (x == i or x not in gone):
+                    gone.add(x)
+                    x, y = x + step, y + step
+    return sorted(gone)
 
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,10 +124,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """doc_id, text_hash and the sorted places (from 0) of the lines that an
     earlier document has in an aligned block; only documents with such lines.
 
-    Rare shared lines bring documents together: of all holders of a line only
-    the first counts as partner, so a line in a third of all documents gives
-    one pair for each of them, never pairs among them. Each document is then
-    aligned with each of its partners, as lists of line hashes."""
+    Shared lines bring documents together: of all holders of a line only the
+    first counts as partner, so a line in a third of all documents gives one
+    pair for each of them, never pairs among them. Each document is then
+    compared with each of its partners, as lists of line hashes. As no line of
+    25 characters or more that a partner has is left, further holders of it
+    have nothing to add."""
     key = F.struct("doc_id", "text_hash")
     lines = docs.select(F.col("doc_id"), F.xxhash64("text").alias("text_hash"), _lines(F.col("text")).alias("l"))
     lines = lines.select(
@@ -113,10 +152,10 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """`docs` with repeated passages taken out of `text`, and the column
     lines_removed (long) added.
 
-    A passage is a block of whole lines, 25 characters or more, that the
-    alignment with an earlier document (smaller doc_id) shares. It stays in
-    its first document. Repetitions within one document stay, as do short
-    lines on their own. n_chars, if there, is brought up to date.
+    A passage is a block of whole lines, 25 characters or more, that an
+    earlier document (smaller doc_id) has as well, in whatever order and
+    however often. It stays in its first document, with its repetitions there.
+    Short lines on their own stay. n_chars, if there, is brought up to date.
 
     Null texts stay null and empty ones empty. A null doc_id counts as the
     smallest. Rows repeating a doc_id are told apart by their texts; those
