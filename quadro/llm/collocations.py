@@ -27,7 +27,7 @@ TO_PIECES = bytes(b + 32 if 65 <= b <= 90 else 46 if b in b".,;:!?\n\x0b\x0c\r"
 FILTER_BITS = 28
 BLOCK_BITS = 20
 # Words that a task counts before it sends the counts on.
-WORDS_HELD = 1_000_000
+WORDS_HELD = 500_000
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadro.llm.common import documents, stored, text_bytes
@@ -55,13 +55,25 @@ def _tokenize(tokenizer_json: str, end_id: int, dtype: np.dtype) -> Callable:
             ids = [words.of(text) + end for text in text_bytes(batch["text"])]
             sizes = pa.array([len(x) // dtype.itemsize for x in ids], pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text_hash"], batch["source"], sizes, pa.array(ids, pa.binary())],
-                ["doc_id", "text_hash", "source", "doc_tokens", "ids"],
+                [batch["doc_id"], batch["source"], sizes, pa.array(ids, pa.binary())], ["doc_id", "source", "doc_tokens", "ids"]
             )
 
     return run
 
 
+def _start_of(groups: DataFrame, keys: list[str], order: str, block: str, tokens: str = "tokens") -> DataFrame:
+    """`groups` with `start`, the tokens of all groups before each one in
+    `order`, within `keys`. Sums run within blocks of groups and over the
+    blocks' totals, so no task orders all groups."""
+    zero = lambda c: F.coalesce(c, F.lit(0))
+    before = lambda by, *within: Window.partitionBy(*within).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = groups.groupBy(*keys, block).agg(F.sum(tokens).alias("in_block"))
+    blocks = blocks.withColumn("before_block", zero(F.sum("in_block").over(before(block, *keys, F.lit(0))))).drop("in_block")
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in [*keys, block]]
+    joined = groups.join(blocks.toDF(*[f"_{k}" for k in [*keys, block]], "before_block"), same)
+    return joined.select(*groups.columns, (F.col("before_block") + zero(F.sum(tokens).over(before(order, *keys, block)))).alias("start"))
+
+
 def window_order(sizes: DataFrame, window: int = WINDOW, mixture: dict[str, float] | None = None) -> DataFrame:
     """The position of every document on one endless token axis, cut into
     windows of `window` tokens: the columns of `sizes` (doc, source,
@@ -69,41 +81,36 @@ def window_order(sizes: DataFrame, window: int = WINDOW, mixture: dict[str, floa
 
     Deficit round-robin: in each round every source earns its share of a
     window, added to what it has left, and sends its next documents as far as
-    that covers them whole. So the round in which a document leaves follows
-    from the running total of its source, and no queue is simulated.
-    Documents are dealt by hash into buckets of bounded size that are ordered
-    side by side; a source enters a bucket with the deficit (or surplus) that
-    all buckets before leave it with. The last windows of a bucket take what
-    remains in it.
-
-    `mixture` gives target shares by source; by default each source's share
-    of all tokens. Sources missing there get their share of all tokens. When
-    a source runs out, the others fill the windows."""
+    that covers them. So the round in which a document leaves follows from the
+    running total of its source alone: that total over the source's share of a
+    window, rounded up. No queue is simulated, and a deficit carries on over
+    all windows and partitions.
+
+    `mixture` gives target shares by source; sources missing there, and all by
+    default, get their share of all tokens. A source holds its share until it
+    runs out; rounds are shorter from there on, and the others fill the windows."""
     n = sizes.count()
-    sizes = sizes.withColumn("bucket", F.pmod(F.xxhash64("doc"), F.lit(math.ceil(n / DOCUMENTS_PER_BUCKET) or 1)))
-    loads = stored(sizes.groupBy("bucket", "source").agg(F.sum("doc_tokens").alias("tokens")), "loads")
+    buckets = math.ceil(n / DOCUMENTS_PER_BUCKET) or 1
+    sizes = sizes.withColumn("bucket", F.pmod(F.xxhash64("doc"), F.lit(buckets))).withColumn("bucket_block", F.floor(F.col("bucket") / 1000))
+    loads = stored(sizes.groupBy("source", "bucket", "bucket_block").agg(F.sum("doc_tokens").alias("tokens")), "loads")
     total = loads.agg(F.sum("tokens")).first()[0] or 1
     shares = loads.groupBy("source").agg((F.sum("tokens") / F.lit(total)).alias("share"))
     for source, share in (mixture or {}).items():
-        shares = shares.withColumn("share", F.when(F.col("source") == source, F.lit(float(share))).otherwise(F.col("share")))
-    before = lambda *keys: Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    zero = lambda c: F.coalesce(c, F.lit(0))
-    starts = loads.groupBy("bucket").agg(F.sum("tokens").alias("tokens"))
-    starts = starts.select("bucket", zero(F.sum("tokens").over(before(F.lit(0)))).alias("start"))
-    carried = (
-        loads.withColumn("sent", zero(F.sum("tokens").over(before("source"))))
-        .join(starts, "bucket")
-        .join(shares.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-        .select("bucket", F.col("source").alias("of"), "start", "share", (F.col("share") * F.col("start") - F.col("sent")).alias("deficit"))
+        shares = shares.withColumn("share", F.when(F.col("source") == source, F.lit(max(float(share), 1e-9))).otherwise(F.col("share")))
+    starts = _start_of(loads, ["source"], "bucket", "bucket_block").select(F.col("source").alias("of"), F.col("bucket").alias("in"), "start")
+    starts = starts.join(shares, F.col("of").eqNullSafe(F.col("source"))).drop("source")
+    queue = Window.partitionBy("source", "bucket").orderBy(F.xxhash64("doc"), "doc").rowsBetween(Window.unboundedPreceding, 0)
+    sent = (
+        sizes.join(starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("in")))
+        .withColumn("sent", F.col("start") + F.sum("doc_tokens").over(queue))
+        .withColumn("round", F.ceil(F.col("sent") / (F.col("share") * window)))
+        .select("doc", "source", "doc_tokens", "sent", "round", F.floor(F.col("round") / 10_000).alias("round_block"))
     )
-    queue = Window.partitionBy("bucket", "source").orderBy(F.xxhash64("doc"), "doc")
-    earned = F.sum("doc_tokens").over(queue.rowsBetween(Window.unboundedPreceding, 0)) - F.col("deficit")
-    sent = Window.partitionBy("bucket").orderBy("round", "source", F.xxhash64("doc"), "doc")
-    return (
-        sizes.join(carried.withColumnRenamed("bucket", "in"), (F.col("bucket") == F.col("in")) & F.col("source").eqNullSafe(F.col("of")))
-        .withColumn("round", F.greatest(F.ceil(earned / (F.col("share") * window)), F.lit(1)))
-        .withColumn("position", F.col("start") + F.sum("doc_tokens").over(sent.rowsBetween(Window.unboundedPreceding, 0)) - F.col("doc_tokens"))
-        .select("doc", "source", "doc_tokens", "position")
+    sent = stored(sent, "rounds")
+    rounds = _start_of(sent.groupBy("round", "round_block").agg(F.sum("doc_tokens").alias("tokens")), [], "round", "round_block")
+    in_round = Window.partitionBy("round").orderBy("source", "sent", "doc").rowsBetween(Window.unboundedPreceding, 0)
+    return sent.join(rounds.select("round", "start"), "round").select(
+        "doc", "source", "doc_tokens", (F.col("start") + F.sum("doc_tokens").over(in_round) - F.col("doc_tokens")).alias("position")
     )
 
 
@@ -140,8 +147,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, window
     whole documents allow (see `window_order`).
 
     Null and empty texts are the end id alone. A null source is a source of
-    its own, a null doc_id is kept. Rows repeating both doc_id and text are
-    packed once; further columns are ignored; an empty table gives no rows.
+    its own, a null doc_id is kept, and repeated rows are packed each time.
+    Further columns are ignored; an empty table gives no rows.
     Markers in a text such as <|endoftext|> become their special ids."""
     with open(tokenizer_file, encoding="utf-8") as file:  # a vocabulary of fixed size, sent with the tasks
         tokenizer_json = file.read()
@@ -149,18 +156,15 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, window
 
     largest = max(end_id, Tokenizer.from_str(tokenizer_json).get_vocab_size() - 1)
     dtype = np.dtype("<u2" if largest < 2**16 else "<u4")
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "source", "text")
-    schema = "doc_id long, text_hash long, source string, doc_tokens long, ids binary"
-    tokens = stored(docs.mapInArrow(_tokenize(tokenizer_json, end_id, dtype), schema), "tokens")
-    doc: Column = F.struct("doc_id", "text_hash")
-    sizes = tokens.select(doc.alias("doc"), "source", "doc_tokens").groupBy("doc", "doc_tokens").agg(F.min("source").alias("source"))
-    placed = window_order(sizes, window, mixture).select("doc", "source", "position")
-    pieces = (
-        tokens.select(doc.alias("doc"), "ids").join(placed, "doc")
-        .select("doc.doc_id", "source", "position", "ids")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", "text")
+    tokens = docs.mapInArrow(_tokenize(tokenizer_json, end_id, dtype), "doc_id long, source string, doc_tokens long, ids binary")
+    # Every row has a number of its own, which the stored table keeps.
+    tokens = stored(tokens.withColumn("doc", F.monotonically_increasing_id()), "tokens")
+    placed = window_order(tokens.select("doc", "source", "doc_tokens"), window, mixture).select("doc", "position")
+    return (
+        tokens.join(placed, "doc").select("doc_id", "source", "position", "ids")
         .mapInArrow(_cut(window, dtype), "doc_id long, source string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
     )
-    return pieces.dropDuplicates(["sequence_id", "offset"])
 
 
 def packed_sequences(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -40,7 +40,10 @@ def test_pieces_rebuild_documents(spark, monkeypatch):
     rows = [(i, f"s{i % 3}", texts[i % 6] if i < 6 else f"some text {i} " * (i % 40 + 1)) for i in range(200)] + [(None, None, "no id")]
     df = spark.createDataFrame([(*r, 1) for r in [*rows, rows[7]]], SCHEMA)
     pieces = packing.pack_documents(df, file, window=64).collect()
-    check_pieces(pieces, rows, 64, Tokenizer.from_file(file))
+    again = [p for p in pieces if p["doc_id"] == 7]
+    assert sum(p["length"] for p in again) == 2 * again[0]["doc_tokens"]  # the repeated row is packed too
+    once = packing.pack_documents(df.dropDuplicates(), file, window=64).collect()
+    check_pieces(once, rows, 64, Tokenizer.from_file(file))
     assert packing.pack_documents(df.limit(0), file).collect() == []
 
 
@@ -57,3 +60,12 @@ def test_every_stretch_follows_the_mixture(spark, monkeypatch):
     for _, part in list(placed.groupby(tenth))[:-1]:
         got = part.groupby("source")["doc_tokens"].sum() / part["doc_tokens"].sum()
         assert (got - share).abs().max() < 0.03
+
+
+def test_a_target_share_holds_until_the_source_runs_out(spark, monkeypatch):
+    monkeypatch.setattr(packing, "DOCUMENTS_PER_BUCKET", 700)
+    sizes = spark.range(5000).selectExpr("struct(id) as doc", "if(id % 5 = 0, 'a', 'b') as source", "id % 7 * 10 + 20 as doc_tokens")
+    placed = packing.window_order(sizes, 1000, {"a": 0.5, "b": 0.5}).toPandas().sort_values("position")
+    last = placed.loc[placed["source"] == "a", "position"].max()
+    for _, part in list(placed[placed["position"] < last].groupby(placed["position"] // 10_000))[:-1]:
+        assert abs(part.loc[part["source"] == "a", "doc_tokens"].sum() / part["doc_tokens"].sum() - 0.5) < 0.03
