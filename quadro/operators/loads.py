@@ -52,6 +52,16 @@ def latest_month_rows(bronze: DataFrame, month: str, first_load_only: bool = Fal
     return earliest_load_rows(rows) if first_load_only else rows
 
 
+def load_fingerprints(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """(file, n, checksum) of loaded rows. The checksum adds up a hash of each
+    row over `columns`, so row order doesn't matter, and one row changed, lost or
+    doubled changes it. Null and empty text differ, and so do nulls in
+    different columns."""
+    filled = F.concat(*[F.col(c).isNotNull().cast("int").cast("string") for c in columns])
+    row_hash = F.xxhash64(filled, *columns).cast("decimal(38,0)")
+    return rows.groupBy(FILE).agg(F.count(F.lit(1)).alias("n"), F.sum(row_hash).alias("checksum"))
+
+
 def duplicate_rows_per_load(bronze: DataFrame) -> DataFrame:
     """Per load: rows, distinct rows and duplicates (rows - distinct rows)."""
     per_row = bronze.groupBy(*bronze.columns).agg(F.count(F.lit(1)).alias("_n"))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quadro.functions.register import INTEGER_PATTERN, LANDING_NULL_TOKENS, NUMBER_PATTERN
-from quadro.plans.common import bronze, landing, load_log, retirees
+from quadro.operators import loads
+from quadro.plans.common import LOAD_LOG, bronze, landing, load_log, retirees
 from quadro.sources import landing as lz
 from quadro.sources import store
 
@@ -96,106 +97,131 @@ def ingest_retiree_register(spark: SparkSession, base_dir: str, load_time: dt.da
     return rows
 
 
-def _log_rows(spark: SparkSession, entries: list[tuple]) -> DataFrame:
-    schema = (
-        "id_carga BIGINT, arquivo STRING, tabela_destino STRING, modo STRING, linhas_lidas BIGINT, "
-        "iniciado_em TIMESTAMP_NTZ, concluido_em TIMESTAMP_NTZ, status STRING, mensagem STRING"
+LOG_COLUMNS = (
+    "id_carga BIGINT, arquivo STRING, tabela_destino STRING, modo STRING, linhas_lidas BIGINT, "
+    "iniciado_em TIMESTAMP_NTZ, concluido_em TIMESTAMP_NTZ, status STRING, mensagem STRING"
+)
+
+
+def stored_log(spark: SparkSession, database: str) -> DataFrame:
+    """The database's load log; empty before the first load."""
+    if store.table_exists(spark, database, LOAD_LOG):
+        return spark.table(f"`{database}`.`{LOAD_LOG}`")
+    return spark.createDataFrame([], LOG_COLUMNS)
+
+
+def files_read(records: DataFrame) -> DataFrame:
+    """(_arquivo_origem, lidas): the data records of each file, header-only
+    files with 0. Blank records don't count."""
+    is_data = (F.col("linha") > 0) & (F.col("text") != "")
+    return records.groupBy(lz.short_path().alias("_arquivo_origem")).agg(F.count_if(is_data).alias("lidas"))
+
+
+def incomplete_files(parsed: DataFrame, rejected: DataFrame, stored: DataFrame, stored_rejects: DataFrame) -> list[str]:
+    """Files (a few names at most) whose stored rows or rejects differ from those parsed."""
+    columns = [c for c in parsed.columns if c not in LINEAGE]
+    missing = []
+    for was, now, names in ((parsed, stored, columns), (rejected, stored_rejects, ["arquivo", "linha", "motivo", "conteudo"])):
+        if "_arquivo_origem" not in was.columns:
+            was, now = (df.withColumn("_arquivo_origem", lz.short_path()) for df in (was, now))
+        a, b = loads.load_fingerprints(was, names), loads.load_fingerprints(now, names)
+        missing.append(a.exceptAll(b).unionByName(b.exceptAll(a)).select("_arquivo_origem"))
+    return [r[0] for r in missing[0].union(missing[1]).distinct().limit(5).collect()]
+
+
+def _new_log_rows(files: DataFrame, log: DataFrame, table: str, mode: str, load_time: dt.datetime, status: str | None) -> DataFrame:
+    """One log row per file, numbered on from the log's greatest id."""
+    last = log.agg(F.max("id_carga")).scalar()
+    number = F.row_number().over(Window.orderBy("_arquivo_origem"))  # one row per received file
+    started = F.lit(load_time).cast("timestamp_ntz")
+    return files.select(
+        (F.coalesce(last, F.lit(0)) + number).alias("id_carga"), F.col("_arquivo_origem").alias("arquivo"),
+        F.lit(table).alias("tabela_destino"), F.lit(mode).alias("modo"), F.col("lidas").alias("linhas_lidas"),
+        started.alias("iniciado_em"), (F.localtimestamp() if status else F.lit(None)).cast("timestamp_ntz").alias("concluido_em"),
+        F.lit(status).cast("string").alias("status"), F.lit(None).cast("string").alias("mensagem"),
     )
-    return spark.createDataFrame(entries, schema)
-
-
-def run_ingest_active(
-    spark: SparkSession, landing_rows: DataFrame, database: str, table: str = "cadastro_bronze"
-) -> DataFrame:
-    """Load every pending active-register file of the landing zone.
-
-    Per run: a log row (no status yet) is written for each pending file
-    before its rows are appended, with iniciado_em equal to the rows'
-    _carregado_em; after the append the attempt is marked SUCESSO with the
-    file's record count. A restart first settles attempts whose append had
-    committed (their rows are in the table) instead of loading them again,
-    so a stop never leaves a file loaded twice. Over-long records go to
-    `<table>_rejeitados`. Returns the log rows of this run."""
-    store.ensure_database(spark, database)
-    log_name = "registro_cargas"
-    log_ident = f"`{database}`.`{log_name}`"
-    ident = f"`{database}`.`{table}`"
+
+
+def _attempt_time(log: DataFrame, files: DataFrame, table: str) -> dt.datetime | None:
+    """The start of the attempt that stopped before it had loaded `files`, if
+    any. Times that a finished load shares are not taken up again."""
+    own = log.where(F.col("tabela_destino") == table)
+    opened = own.where("status is null and modo = 'append'").join(files, F.col("arquivo") == F.col("_arquivo_origem"), "left_semi")
+    finished = own.where("status is not null").select("iniciado_em")
+    return opened.join(finished, "iniciado_em", "left_anti").agg(F.max("iniciado_em")).first()[0]
+
+
+def run_ingest_active(spark: SparkSession, landing_rows: DataFrame, database: str, table: str = "cadastro_bronze") -> DataFrame:
+    """Load every pending active-register file of the landing zone and return
+    the log rows of this run.
+
+    A run is one load time and one partition of the table. Its files are logged
+    without a status first; then over-long records go to `<table>_rejeitados`
+    and rows to the table; and once what is stored equals what was parsed, by
+    count and checksum per file, the files are logged as SUCESSO. A run that
+    follows a stop takes up the open load time and writes the same partitions
+    again, so whatever the stopped one left is replaced."""
     records = register_records(landing_rows, ACTIVE_FOLDER)
-    log = spark.table(log_ident) if store.table_exists(spark, database, log_name) else _log_rows(spark, [])
-    if store.table_exists(spark, database, table) and log.count() > 0:
-        _settle_committed_attempts(spark, database, log_name, ident, records)
-        log = spark.table(log_ident)
+    log = stored_log(spark, database)
     pending = pending_files(records, log)
-    files = [r["arquivo"] for r in pending.select("arquivo").distinct().orderBy("arquivo").collect()]
-    if not files:
-        return _log_rows(spark, [])
-    load_time = dt.datetime.now().replace(microsecond=0)
-    table_cols = spark.table(ident).columns if store.table_exists(spark, database, table) else []
-    cols = register_columns(table_cols, header_names(pending))
-    next_id = (log.agg(F.max("id_carga")).first()[0] or 0) + 1
-    started = [
-        (next_id + i, f[len("entrada/"):], table, "append", None, load_time, None, None, None)
-        for i, f in enumerate(files)
-    ]
-    store.append_by_name(_log_rows(spark, started), database, log_name)
-    rows, rejected = parse_register(pending, cols, load_time)
-    store.append_by_name(rows, database, table)
-    store.append_by_name(rejected.withColumn("_carregado_em", F.lit(load_time).cast(T.TimestampNTZType())),
-                         database, f"{table}_rejeitados")
-    _settle_committed_attempts(spark, database, log_name, ident, pending)
-    return spark.table(log_ident).filter(F.col("iniciado_em") == F.lit(load_time).cast(T.TimestampNTZType()))
-
-
-def _settle_committed_attempts(spark, database, log_name, table_ident, records: DataFrame):
-    """Mark open attempts as SUCESSO when their rows are in the table (the
-    append committed) or their file has no data record to load, filling
-    linhas_lidas with the file's data record count."""
-    log = spark.table(f"`{database}`.`{log_name}`")
-    loaded = spark.table(table_ident).groupBy("_arquivo_origem", "_carregado_em").agg(F.count(F.lit(1)).alias("_n"))
-    j = log.join(
-        loaded,
-        (log["arquivo"] == loaded["_arquivo_origem"]) & (log["iniciado_em"] == loaded["_carregado_em"]),
-        "left",
-    )
-    counts = lz.data_records(records, REGISTER_SEP).groupBy(lz.short_path().alias("_f")).agg(
-        F.count(F.lit(1)).alias("_read")
-    )
-    files = records.select(lz.short_path().alias("_f")).distinct()
-    counts = files.join(counts, "_f", "left").select("_f", F.coalesce("_read", F.lit(0)).alias("_read"))
-    j = j.join(counts, j["arquivo"] == counts["_f"], "left")
-    opened = F.col("status").isNull() & (F.col("_n").isNotNull() | (F.col("_read") == 0))
-    settled = j.select(
-        "id_carga", "arquivo", "tabela_destino", "modo",
-        F.when(opened, F.coalesce(F.col("linhas_lidas"), F.col("_read"))).otherwise(F.col("linhas_lidas")).alias("linhas_lidas"),
-        "iniciado_em",
-        F.when(opened, F.localtimestamp()).otherwise(F.col("concluido_em")).cast(T.TimestampNTZType()).alias("concluido_em"),
-        F.when(opened, F.lit("SUCESSO")).otherwise(F.col("status")).alias("status"),
-        "mensagem",
-    )
-    store.replace_table(settled, database, log_name)
+    files = files_read(pending)
+    if files.isEmpty():
+        return log.limit(0)
+    load_time = _attempt_time(log, files, table)
+    if not load_time:
+        load_time = dt.datetime.now()
+        store.append_by_name(_new_log_rows(files, log, table, "append", load_time, None), database, LOAD_LOG)
+    else:
+        added = files.join(log.where(F.col("iniciado_em") == F.lit(load_time).cast("timestamp_ntz")), F.col("arquivo") == F.col("_arquivo_origem"), "left_anti")
+        store.append_by_name(_new_log_rows(added, log, table, "append", load_time, None), database, LOAD_LOG)
+
+    table_columns = spark.table(f"`{database}`.`{table}`").columns if store.table_exists(spark, database, table) else []
+    rows, rejected = parse_register(pending, register_columns(table_columns, header_names(pending)), load_time)
+    rejects = f"{table}_rejeitados"
+    store.write_load(rejected, database, rejects, "_carregado_em", load_time)
+    store.write_load(rows, database, table, "_carregado_em", load_time)
+
+    this_load = F.col("_carregado_em") == F.lit(load_time).cast("timestamp_ntz")
+    stored = [spark.table(f"`{database}`.`{t}`").where(this_load) for t in (table, rejects)]
+    if wrong := incomplete_files(rows, rejected, *stored):
+        raise RuntimeError(f"stored rows differ from the files; run the load again: {', '.join(wrong)}")
+
+    log = spark.table(f"`{database}`.`{LOAD_LOG}`")
+    own = (F.col("iniciado_em") == F.lit(load_time).cast("timestamp_ntz")) & (F.col("tabela_destino") == table)
+    done = log.withColumns({"concluido_em": F.when(own, F.localtimestamp()).otherwise(F.col("concluido_em")), "status": F.when(own, "SUCESSO").otherwise(F.col("status"))})
+    store.replace_table(done, database, LOAD_LOG)
+    return spark.table(f"`{database}`.`{LOAD_LOG}`").where(own)
+
+
+def newest_snapshot(landing_rows: DataFrame) -> DataFrame:
+    """Records of the retiree files of the latest month received."""
+    records = register_records(landing_rows, RETIREE_FOLDER)
+    month = F.regexp_extract("arquivo", r"(\d{6})[^/]*$", 1)
+    return records.where(month == records.agg(F.max(month)).scalar())
 
 
 def run_ingest_retirees(spark: SparkSession, landing_rows: DataFrame, database: str, table: str = "aposentados_bronze") -> DataFrame:
-    """Replace the retiree table with the landing snapshot in one swap and
-    log the load with modo 'replace'."""
-    records = register_records(landing_rows, RETIREE_FOLDER)
-    load_time = dt.datetime.now().replace(microsecond=0)
-    table_cols = spark.table(f"`{database}`.`{table}`").columns if store.table_exists(spark, database, table) else []
-    cols = register_columns(table_cols, header_names(records))
-    rows, _ = parse_register(records, cols, load_time)
-    store.replace_table(rows, database, table)
-    n = spark.table(f"`{database}`.`{table}`").count()
-    files = [r["arquivo"] for r in records.select("arquivo").distinct().collect()]
-    log_name = "registro_cargas"
-    prev = spark.table(f"`{database}`.`{log_name}`") if store.table_exists(spark, database, log_name) else None
-    next_id = ((prev.agg(F.max("id_carga")).first()[0] or 0) if prev is not None else 0) + 1
-    entry = _log_rows(
-        spark,
-        [(next_id + i, f[len("entrada/"):], table, "replace", n, load_time, dt.datetime.now(), "SUCESSO", None)
-         for i, f in enumerate(files)],
-    )
-    store.append_by_name(entry, database, log_name)
-    return entry
+    """Replace the retiree table with the newest snapshot, unless all its files
+    are loaded already, and return the new log rows (modo 'replace').
+
+    Over-long records go to `<table>_rejeitados`. Readers see the new snapshot
+    only once it equals the parsed files, by count and checksum."""
+    records, log = newest_snapshot(landing_rows), stored_log(spark, database)
+    if pending_files(records, log).isEmpty():
+        return log.limit(0)
+    load_time = dt.datetime.now()
+    table_columns = spark.table(f"`{database}`.`{table}`").columns if store.table_exists(spark, database, table) else []
+    rows, rejected = parse_register(records, register_columns(table_columns, header_names(records)), load_time)
+    rejects = f"{table}_rejeitados"
+    store.replace_table(rejected, database, rejects)
+
+    def whole(stored: DataFrame) -> None:
+        if wrong := incomplete_files(rows, rejected, stored, spark.table(f"`{database}`.`{rejects}`")):
+            raise RuntimeError(f"stored rows differ from the files; run the load again: {', '.join(wrong)}")
+
+    store.replace_table(rows, database, table, check=whole)
+    store.append_by_name(_new_log_rows(files_read(records), log, table, "replace", load_time, "SUCESSO"), database, LOAD_LOG)
+    return spark.table(f"`{database}`.`{LOAD_LOG}`").where(F.col("iniciado_em") == F.lit(load_time).cast("timestamp_ntz"))
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, key: list[str], fields: list[str]) -> DataFrame:

@@ -1,19 +1,29 @@
-"""Sinks: catalog tables, their replacement, and JDBC publication.
-
-Tables live in the session catalog (a Hive metastore on a cluster). A replace
-first writes a staging table and then swaps names with two renames, so readers
-never see a half-written table; between the renames the name is missing for a
-moment, and a stop just then leaves the old rows under `<table>__previous_...`.
+"""Sinks: catalog tables, their replacement, and databases over JDBC.
+
+Every table is a view over a stored table of its own name and a tag, such as
+`cadastro_bronze__3f09...`. Writing a table anew fills another stored table and
+then points the view to it, in one catalog statement: a reader sees the old
+rows or the new ones, also when the columns change, and a job that stops
+earlier leaves the old ones. Stored tables that this process replaced are
+dropped, all but the last, which queries may still be reading; those of earlier
+runs stay until someone drops them.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+BEHIND = "quadro.stored_table"
+CHANGE = "quadro.change"
+
+_replaced: dict[tuple[str, str, str], list[str]] = {}
+
 
 def _ident(database: str, table: str) -> str:
     return f"`{database}`.`{table}`"
@@ -27,28 +37,66 @@ def table_exists(spark: SparkSession, database: str, table: str) -> bool:
     return spark.catalog.tableExists(f"`{database}`.`{table}`")
 
 
-def replace_table(df: DataFrame, database: str, table: str, partition_by: list[str] | None = None) -> None:
-    """Replace `database.table` with `df` through a staging table and a
-    rename, so a failed write leaves the live table untouched."""
+def _properties(spark: SparkSession, database: str, table: str) -> dict[str, str]:
+    if not table_exists(spark, database, table):
+        return {}
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {_ident(database, table)}").collect()}
+
+
+def stored_table(spark: SparkSession, database: str, table: str) -> str | None:
+    """The stored table behind `table`; None if there is no such table yet."""
+    return _properties(spark, database, table).get(BEHIND)
+
+
+def table_version(spark: SparkSession, database: str, table: str) -> str | None:
+    """A text that changes with every write to the table."""
+    return _properties(spark, database, table).get(CHANGE)
+
+
+def _point(spark: SparkSession, database: str, table: str, behind: str) -> None:
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {_ident(database, table)} "
+        f"TBLPROPERTIES ('{BEHIND}' = '{behind}', '{CHANGE}' = '{uuid.uuid4().hex}') AS SELECT * FROM {_ident(database, behind)}"
+    )
+
+
+def replace_table(
+    df: DataFrame,
+    database: str,
+    table: str,
+    partition_by: list[str] | None = None,
+    check: Callable[[DataFrame], None] | None = None,
+) -> None:
+    """Replace all rows and columns of `database.table` by those of `df`, which
+    may read the table itself. `check` gets the stored rows before readers do;
+    if it raises, the table stays as it was."""
     spark = df.sparkSession
     ensure_database(spark, database)
-    tag = uuid.uuid4().hex[:10]
-    staging = f"{table}__staging_{tag}"
-    writer = df.write.mode("errorifexists").format("parquet")
+    behind = f"{table}__{uuid.uuid4().hex[:12]}"
+    writer = df.write.format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(_ident(database, staging))
-    if table_exists(spark, database, table):
-        previous = f"{table}__previous_{tag}"
-        spark.sql(f"ALTER TABLE {_ident(database, table)} RENAME TO {_ident(database, previous)}")
-        spark.sql(f"ALTER TABLE {_ident(database, staging)} RENAME TO {_ident(database, table)}")
-        spark.sql(f"DROP TABLE {_ident(database, previous)}")
-    else:
-        spark.sql(f"ALTER TABLE {_ident(database, staging)} RENAME TO {_ident(database, table)}")
-    if partition_by:
-        # A rename moves the folder; the partitions are registered again
-        # from it.
-        spark.sql(f"ALTER TABLE {_ident(database, table)} RECOVER PARTITIONS")
+    writer.saveAsTable(_ident(database, behind))
+    if check:
+        check(spark.table(_ident(database, behind)))
+    _point(spark, database, table, behind)
+    own = _replaced.setdefault((spark.sparkContext.applicationId, database, table), [])
+    own.append(behind)
+    while len(own) > 2:
+        spark.sql(f"DROP TABLE {_ident(database, own.pop(0))}")
+
+
+def _with_columns_of(df: DataFrame, database: str, table: str) -> DataFrame:
+    """`df` in the stored table's columns, matched by name: columns it lacks
+    are null, and columns the table lacks are added to it."""
+    spark = df.sparkSession
+    behind = _ident(database, stored_table(spark, database, table))
+    have = set(spark.table(behind).columns)
+    new_fields = [f for f in df.schema.fields if f.name not in have]
+    if new_fields:
+        spark.sql(f"ALTER TABLE {behind} ADD COLUMNS ({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in new_fields)})")
+    fields = spark.table(behind).schema.fields
+    return df.select(*[(F.col(f"`{f.name}`") if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields])
 
 
 def append_by_name(df: DataFrame, database: str, table: str) -> None:
@@ -56,26 +104,36 @@ def append_by_name(df: DataFrame, database: str, table: str) -> None:
     columns it lacks are added (earlier rows read null there) and columns the
     frame lacks are written as null, as a SQL INSERT by name would."""
     spark = df.sparkSession
-    ensure_database(spark, database)
-    ident = _ident(database, table)
-    if not table_exists(spark, database, table):
-        df.write.format("parquet").saveAsTable(ident)
+    behind = stored_table(spark, database, table)
+    if not behind:
+        replace_table(df, database, table)
         return
-    existing = spark.table(ident).schema
-    have = {f.name for f in existing}
-    new_fields = [f for f in df.schema.fields if f.name not in have]
-    if new_fields:
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new_fields)
-        spark.sql(f"ALTER TABLE {ident} ADD COLUMNS ({cols})")
-        existing = spark.table(ident).schema
-    incoming = {f.name for f in df.schema.fields}
-    aligned = df.select(
-        *[
-            (F.col(f"`{f.name}`") if f.name in incoming else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in existing.fields
-        ]
+    _with_columns_of(df, database, table).write.insertInto(_ident(database, behind))
+    _point(spark, database, table, behind)
+
+
+def write_load(df: DataFrame, database: str, table: str, column: str, loaded_at: datetime) -> None:
+    """Make `df` the rows of one load: those whose `column` is `loaded_at`.
+
+    The table is partitioned by load, and a load written again takes the place
+    of what an earlier attempt left, so a rerun neither loses nor doubles rows.
+    A table stored without these partitions is stored anew with them once."""
+    spark = df.sparkSession
+    rows = df.withColumn(column, F.lit(loaded_at).cast("timestamp_ntz"))
+    behind = stored_table(spark, database, table)
+    if not behind:
+        replace_table(rows, database, table, [column])
+        return
+    if column not in [c.name for c in spark.catalog.listColumns(_ident(database, behind)) if c.isPartition]:
+        replace_table(spark.table(_ident(database, table)), database, table, [column])
+        behind = stored_table(spark, database, table)
+    aligned = _with_columns_of(rows, database, table).drop(column)
+    names = ", ".join(f"`{c}`" for c in aligned.columns)
+    spark.sql(
+        f"INSERT OVERWRITE TABLE {_ident(database, behind)} PARTITION (`{column}` = TIMESTAMP_NTZ'{loaded_at}') ({names}) SELECT * FROM {{rows}}",
+        rows=aligned,
     )
-    aligned.write.mode("append").format("parquet").insertInto(ident)
+    _point(spark, database, table, behind)
 
 
 def embedded_database_url(name: str) -> str:
@@ -137,6 +195,39 @@ def publish_jdbc(df: DataFrame, url: str, table: str, num_partitions: int | None
     _jdbc_execute(spark, url, swap_statements(url, staging, table, _jdbc_table_exists(spark, url, table)))
 
 
+def query_bounds(spark: SparkSession, url: str, query: str, column: str) -> tuple | None:
+    """The least and greatest value of `column` in the result of `query`."""
+    reader = spark.read.format("jdbc").option("url", url).option("preferTimestampNTZ", True)
+    row = reader.option("query", f'SELECT MIN("{column}") AS "low", MAX("{column}") AS "high" FROM ({query}) q').load().first()
+    return None if row["low"] is None else (row["low"], row["high"])
+
+
+def read_query(spark: SparkSession, url: str, query: str, column: str | None = None, parts: int = 8) -> DataFrame:
+    """The result of a SELECT statement, read over `parts` connections side by side.
+
+    `column` (a number, date or timestamp of the result) divides the rows into
+    ranges between its least and greatest value. The first range also takes
+    nulls and all that lies below, the last one all above, so rows that arrive
+    meanwhile or repeat a value are read once as well. Without `column`, and
+    where it is null throughout, one connection reads all. Names follow the
+    database: put them in quotes in the query to keep lower case."""
+    reader = spark.read.format("jdbc").option("url", url).option("preferTimestampNTZ", True).option("fetchsize", 10_000)
+    query = query.strip().rstrip(";")
+    bounds = query_bounds(spark, url, query, column) if column and parts > 1 else None
+    if bounds:
+        reader = reader.options(partitionColumn=f'"{column}"', lowerBound=str(bounds[0]), upperBound=str(bounds[1]), numPartitions=parts)
+    return reader.option("dbtable", f"({query}) q").load()
+
+
+def extract_query(
+    spark: SparkSession, url: str, query: str, database: str, table: str, column: str | None = None, parts: int = 8
+) -> DataFrame:
+    """Store the result of a SELECT statement as a table of the lake and return
+    it. See `read_query`; the source database is only read."""
+    replace_table(read_query(spark, url, query, column, parts), database, table)
+    return spark.table(_ident(database, table))
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, schema: StructType | None = None) -> DataFrame:
     """Read a database table back, cast to `schema` when given (databases
     without a text type return large-object columns)."""

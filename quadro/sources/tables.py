@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +11,23 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+@dataclass(frozen=True)
+class Database:
+    """A catalog database, for every job that takes a folder of tables: with
+    `Database("registro")` it reads what earlier jobs stored there."""
+
+    name: str
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """One Parquet table of a folder holding `<name>.parquet` entries."""
-    return spark.read.parquet(table_path(base_dir, name))
+def read_table(spark: SparkSession, tables: str | Database, name: str) -> DataFrame:
+    """One table of a folder holding `<name>.parquet` entries, or of a database."""
+    if isinstance(tables, Database):
+        return spark.table(f"`{tables.name}`.`{name}`")
+    return spark.read.parquet(table_path(tables, name))
 
 
 def bounded_side(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

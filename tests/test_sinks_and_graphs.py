@@ -31,6 +31,43 @@ def test_replace_twice_keeps_last(spark):
     assert spark.table(f"{db}.t").columns == ["b"]
 
 
+def test_readers_never_miss_a_table_that_is_replaced(spark):
+    db = "t_readers"
+    store.replace_table(spark.createDataFrame([(1, 1)], "a INT, b INT"), db, "t")
+    seen = []
+
+    def look(_):
+        seen.append(spark.table(f"{db}.t").collect())
+
+    before = spark.table(f"{db}.t")
+    store.replace_table(spark.createDataFrame([("x",)], "c STRING"), db, "t", check=look)
+    assert [tuple(r) for r in seen[0]] == [(1, 1)]
+    assert [tuple(r) for r in before.collect()] == [(1, 1)]  # a query planned earlier still finds its rows
+    assert [tuple(r) for r in spark.table(f"{db}.t").collect()] == [("x",)]
+
+    def refuse(_):
+        raise ValueError
+
+    with pytest.raises(ValueError):
+        store.replace_table(spark.createDataFrame([(5,)], "a INT"), db, "t", check=refuse)
+    assert spark.table(f"{db}.t").columns == ["c"]
+
+
+@pytest.mark.parametrize("parts", [1, 3, 8])
+def test_a_query_is_read_whole_in_parallel(spark, parts):
+    url = store.embedded_database_url("tests_extract")
+    rows = [(i if i % 5 else None, f"é {i} ", i // 3, "") for i in range(50)] + [(10**12, None, 1, None)] * 3
+    df = spark.createDataFrame(rows, "id BIGINT, name STRING, unit BIGINT, note STRING")
+    df.write.format("jdbc").option("url", url).option("dbtable", "PEOPLE").mode("overwrite").save()
+    got = store.read_query(spark, url, "SELECT * FROM PEOPLE;", "id", parts)
+    assert got.columns == df.columns and got.rdd.getNumPartitions() == parts
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(rows, key=str)
+    grouped = 'SELECT a."unit", COUNT(*) AS "n" FROM PEOPLE a JOIN PEOPLE b ON a."id" = b."id" GROUP BY a."unit"'
+    want = {r["unit"]: r["n"] for r in df.alias("a").join(df.alias("b"), "id").groupBy("a.unit").agg(F.count(F.lit(1)).alias("n")).collect()}
+    stored = store.extract_query(spark, url, grouped, "t_extract", "people", "unit", parts)
+    assert {r["unit"]: r["n"] for r in stored.collect()} == want
+
+
 def test_replace_reading_itself(spark):
     db = "t_self"
     store.replace_table(spark.createDataFrame([(1,), (1,), (2,)], "a INT"), db, "t")

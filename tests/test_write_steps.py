@@ -7,6 +7,7 @@ import glob
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from quadro.operators import cleaning, loads
@@ -29,19 +30,70 @@ def test_ingest_active_twice_loads_once(spark, sf001):
     assert all(r["linhas_lidas"] is not None for r in log)
 
 
-def test_ingest_restart_after_append_settles_attempt(spark, sf001):
-    db = "t_restart"
-    land = landing(spark, sf001)
-    ingestion.run_ingest_active(spark, land, db)
-    log = spark.table(f"{db}.registro_cargas")
-    # Simulate a stop after the append committed but before the log was
-    # marked: the attempt has no status.
-    store.replace_table(log.withColumn("status", F.lit(None).cast("string")), db, "registro_cargas")
-    n = spark.table(f"{db}.cadastro_bronze").count()
-    out = ingestion.run_ingest_active(spark, land, db)
-    assert out.count() == 0
-    assert spark.table(f"{db}.cadastro_bronze").count() == n
-    assert spark.table(f"{db}.registro_cargas").filter(F.col("status") == "SUCESSO").count() == 2
+def received(*files):
+    """Landing records of made-up files: (path, header, records)."""
+    rows = [(path, i, line.encode("latin-1"), dt.datetime(2025, 12, 5)) for path, *lines in files for i, line in enumerate(lines)]
+    return rows, "arquivo STRING, linha BIGINT, conteudo BINARY, recebido_em TIMESTAMP_NTZ"
+
+
+@pytest.mark.parametrize("stop_at", [1, 3, 5, 6, 8])
+def test_a_stopped_load_run_again_loads_everything_once(spark, monkeypatch, stop_at):
+    db = f"t_stop_{stop_at}"
+    file = lambda name, *lines: (f"entrada/siape/{name}", "ID_SERVIDOR_PORTAL;NOME", *lines)
+    store.append_by_name(spark.createDataFrame([(0, "early", "siape/202511_Cadastro_01_01.csv", dt.datetime(2025, 11, 1))], "id_servidor_portal BIGINT, nome STRING, _arquivo_origem STRING, _carregado_em TIMESTAMP_NTZ"), db, "cadastro_bronze")
+    land = spark.createDataFrame(*received(file("202512_Cadastro_01_01.csv", "1;A", "1;A", "2;B;too long", ""), file("202512_Cadastro_01_02.csv", "3;C"), file("202512_Cadastro_01_99.csv")))
+    steps = iter(range(100))
+
+    def stopping(write):
+        def run(*args, **kwargs):
+            if next(steps) == stop_at:
+                raise KeyboardInterrupt
+            done = write(*args, **kwargs)
+            if next(steps) == stop_at:
+                raise KeyboardInterrupt
+            return done
+
+        return run
+
+    with monkeypatch.context() as m:
+        for name in ("append_by_name", "write_load", "replace_table"):
+            m.setattr(store, name, stopping(getattr(store, name)))
+        try:
+            ingestion.run_ingest_active(spark, land, db)
+            stopped = False
+        except KeyboardInterrupt:
+            stopped = True
+    assert stopped or stop_at > 7
+    late = spark.createDataFrame(*received(file("202512_Cadastro_02_01.csv", "4;D")))
+    ingestion.run_ingest_active(spark, land.union(late), db)
+    ingestion.run_ingest_active(spark, land.union(late), db)
+    assert sorted(r["nome"] for r in spark.table(f"{db}.cadastro_bronze").collect()) == ["A", "A", "C", "D", "early"]
+    assert [r["linha"] for r in spark.table(f"{db}.cadastro_bronze_rejeitados").collect()] == [3]
+    log = spark.table(f"{db}.registro_cargas").collect()
+    assert sorted((r["arquivo"][-9:-4], r["linhas_lidas"], r["status"]) for r in log) == [("01_01", 3, "SUCESSO"), ("01_02", 1, "SUCESSO"), ("01_99", 0, "SUCESSO"), ("02_01", 1, "SUCESSO")]
+    assert sorted(r["id_carga"] for r in log) == [1, 2, 3, 4]
+
+
+def test_a_load_that_lost_or_changed_a_row_is_no_success(spark, monkeypatch):
+    land = spark.createDataFrame(*received(("entrada/siape/202512_Cadastro_01_01.csv", "ID_SERVIDOR_PORTAL;NOME;CPF", "1;A;", "2;;B")))
+    write = store.write_load
+    damages = {"lost": lambda df: df.limit(1), "doubled": lambda df: df.union(df.limit(1)), "moved": lambda df: df.withColumns({"nome": F.col("cpf"), "cpf": F.col("nome")})}
+    for name, damage in damages.items():
+        with monkeypatch.context() as m:
+            m.setattr(store, "write_load", lambda df, *rest, damage=damage: write(damage(df) if "nome" in df.columns else df, *rest))
+            with pytest.raises(RuntimeError, match="202512_Cadastro_01_01"):
+                ingestion.run_ingest_active(spark, land, f"t_damage_{name}")
+        ingestion.run_ingest_active(spark, land, f"t_damage_{name}")
+        assert spark.table(f"t_damage_{name}.cadastro_bronze").count() == 2
+
+
+def test_retirees_keep_long_records_and_log_what_was_read(spark):
+    header = "ID_SERVIDOR_PORTAL;NOME"
+    land = spark.createDataFrame(*received(("entrada/aposentados/202511_Aposentados_01.csv", header, "9;old"), ("entrada/aposentados/202512_Aposentados_01.csv", header, "1;A", "2;B;C")))
+    log = ingestion.run_ingest_retirees(spark, land, "t_retired").collect()
+    assert [(r["linhas_lidas"], r["modo"], r["status"]) for r in log] == [(2, "replace", "SUCESSO")]
+    assert [r["nome"] for r in spark.table("t_retired.aposentados_bronze").collect()] == ["A"]
+    assert [r["conteudo"] for r in spark.table("t_retired.aposentados_bronze_rejeitados").collect()] == ["2;B;C"]
 
 
 def test_new_column_reads_null_for_earlier_rows(spark, sf001):
@@ -73,7 +125,7 @@ def test_typed_partitioned_round_trip(spark, sf001):
     back = silver.read_typed_partitioned_silver(spark, "t_typed", df)
     assert dict(back.dtypes)["data_ingresso_orgao"] == "date"
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
-    parts = spark.sql("SHOW PARTITIONS t_typed.servidores_prata_tipada").collect()
+    parts = spark.sql(f"SHOW PARTITIONS t_typed.{store.stored_table(spark, 't_typed', 'servidores_prata_tipada')}").collect()
     assert parts and all(r[0].startswith("situacao_vinculo=") for r in parts)
 
 
