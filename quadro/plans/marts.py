@@ -15,15 +15,15 @@ GROUP = ["uorg_lotacao", "descricao_cargo", "situacao_vinculo"]
 DIMENSIONS = {"unidade": "uorg_lotacao", "cargo": "descricao_cargo", "situacao": "situacao_vinculo"}
 
 
-def workforce_fact(spark: SparkSession, base_dir: str, month: str = REFERENCE_MONTH) -> DataFrame:
-    """Appointments, people and people also retired per (unit, job, status).
+def workforce_panel(active: DataFrame, retired: DataFrame) -> DataFrame:
+    """Appointments, people and people also retired per (unit, job, status) of
+    the `active` rows; `retired` is the retiree register.
 
     Active rows are first reduced to distinct (group, cpf11) with their row
     counts, so the join with the retirees' CPF set carries one row per person
     and group rather than one per appointment."""
-    active = active_silver_rows(bronze(spark, base_dir), month).select(*GROUP, cpf11("cpf").alias("c"))
-    per_person = active.groupBy(*GROUP, "c").agg(F.count(F.lit(1)).alias("rows"))
-    retired = retirees(spark, base_dir).select(cpf11("cpf").alias("c")).filter(F.col("c").isNotNull()).distinct()
+    per_person = active.select(*GROUP, cpf11("cpf").alias("c")).groupBy(*GROUP, "c").agg(F.count(F.lit(1)).alias("rows"))
+    retired = retired.select(cpf11("cpf").alias("c")).filter(F.col("c").isNotNull()).distinct()
     flagged = per_person.join(retired.withColumn("retired", F.lit(True)), "c", "left")
     return flagged.groupBy(*GROUP).agg(
         F.sum("rows").cast("bigint").alias("appointments"),
@@ -32,6 +32,11 @@ def workforce_fact(spark: SparkSession, base_dir: str, month: str = REFERENCE_MO
     )
 
 
+def workforce_fact(spark: SparkSession, base_dir: str, month: str = REFERENCE_MONTH) -> DataFrame:
+    """The workforce panel of one month's active silver staff."""
+    return workforce_panel(active_silver_rows(bronze(spark, base_dir), month), retirees(spark, base_dir))
+
+
 def write_workforce_fact(fact: DataFrame, database: str) -> None:
     """Replace the panel fact table dm_forca_trabalho."""
     store.replace_table(fact, database, "dm_forca_trabalho")
