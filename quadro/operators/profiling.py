@@ -118,6 +118,11 @@ def top_k_values(df: DataFrame, k: int = 5, cols: list[str] | None = None, freq:
     )
 
 
+def top_as_json(top: str):
+    """An array of (rank, value, n), sorted, as a JSON object of counts by value."""
+    return F.to_json(F.map_from_entries(F.transform(F.col(top), lambda s: F.struct(s[VALUE], s["n"]))))
+
+
 def profile_table(df: DataFrame, k: int = 5, cols: list[str] | None = None) -> DataFrame:
     """The audit data dictionary: (Coluna, Nulos, Unicos, Exemplos), one row
     per column in table order. Exemplos is a JSON object of the top-k values
@@ -134,9 +139,7 @@ def profile_table(df: DataFrame, k: int = 5, cols: list[str] | None = None) -> D
         .groupBy(COLUMN)
         .agg(F.sort_array(F.collect_list(F.struct("rank", VALUE, "n"))).alias("top"))
     )
-    exemplos = F.to_json(
-        F.map_from_entries(F.transform(F.col("top"), lambda s: F.struct(s[VALUE], s["n"])))
-    )
+    exemplos = top_as_json("top")
     names = column_list(df, cols)
     return (
         names.join(stats, COLUMN, "left")

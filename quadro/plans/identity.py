@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadro.functions.cpf import cpf11, masked_cpf_digits, valid_cpf_keys, with_cpf_digits
+from quadro.functions.cpf import cpf11, cpf_unusable, masked_cpf_digits, valid_cpf_keys, with_cpf_digits
 from quadro.functions.text import month_of_source, name_key
 from quadro.operators import graph, loads
 from quadro.operators.cleaning import silver_rules
@@ -131,6 +131,36 @@ GROUP BY 1, 2
 """
 
 
+def recover_missing_cpf(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active-register rows whose CPF is missing or unreadable, with
+    n_candidatos, the valid CPFs that either register has under the same portal
+    id, and cpf_recuperado, that CPF if there is exactly one. For a masked CPF
+    only those with its visible digits are candidates. `cpf` stays as it is.
+
+    Candidates are counted per id, and per id and visible digits, so each row
+    meets one row of counts and ids with many rows multiply nothing."""
+    b = bronze(spark, base_dir)
+    known = valid_cpf_keys(with_cpf_digits(both_registers(spark, base_dir, [ID, "cpf"])), "_cpf_digits", [ID], out="full")
+    visible = F.explode(F.array(F.lit(""), F.substring("full", 4, 6)))
+    found = known.select(ID, "full", visible.alias("six")).groupBy(ID, "six").agg(F.count(F.lit(1)).alias("n"), F.max("full").alias("one"))
+    rows = b.where(F.coalesce(cpf_unusable("cpf"), F.lit(True))).withColumn("six", F.coalesce(masked_cpf_digits("cpf"), F.lit("")))
+    return rows.join(found, [ID, "six"], "left").select(
+        *b.columns, F.coalesce("n", F.lit(0)).alias("n_candidatos"), F.when(F.col("n") == 1, F.col("one")).alias("cpf_recuperado")
+    )
+
+
+RECOVER_MISSING_CPF_SQL = f"""
+WITH k AS (SELECT DISTINCT id_servidor_portal AS id, {SQL_CPF11} AS c FROM {SQL_BOTH}),
+v AS (SELECT * FROM k WHERE c IS NOT NULL AND {SQL_VALID.format(d='c')}),
+r AS (SELECT *, row_number() OVER () AS row_id, regexp_replace(cpf, '^\\s+|\\s+$', '', 'g') AS t FROM cadastro_bronze WHERE {SQL_CPF11} IS NULL),
+n AS (SELECT r.row_id, count(*) AS n, min(c) AS c FROM r JOIN v ON v.id = r.id_servidor_portal
+        AND (NOT coalesce(regexp_full_match(t, '\\*\\*\\*\\.[0-9]{{3}}\\.[0-9]{{3}}-\\*\\*'), false)
+             OR substr(c, 4, 6) = substr(t, 5, 3) || substr(t, 9, 3)) GROUP BY 1)
+SELECT r.* EXCLUDE (row_id, t), coalesce(n.n, 0) AS n_candidatos, CASE WHEN n.n = 1 THEN n.c END AS cpf_recuperado
+FROM r LEFT JOIN n USING (row_id)
+"""
+
+
 def active_silver_rows(b: DataFrame, month: str = REFERENCE_MONTH) -> DataFrame:
     """Rows of one month, first load of each file, passing the silver rules."""
     rows = loads.latest_month_rows(b, month, first_load_only=True)
