@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quadro.functions.register import LANDING_NULL_TOKENS
+from quadro.functions.register import GENERIC_NULL_TOKENS, LANDING_NULL_TOKENS
 from quadro.operators.cleaning import lowercase_columns
 from quadro.sources.landing import null_tokens
 
@@ -55,13 +55,14 @@ def _has_separators(record, sep: str, n: int):
 
 def scan_csv_dialect(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     sep: str = ";",
     encoding: str = "ISO-8859-1",
     schema: T.StructType | str = "text",
     tokens=LANDING_NULL_TOKENS,
     multiline: bool = False,
     long_records: str = "fail",
+    file_column: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """(rows, set_aside) of a headed delimited file or folder.
 
@@ -70,7 +71,7 @@ def scan_csv_dialect(
     Empty fields and `tokens` read as null. `long_records` is "fail" (raise
     when a record has more fields than the header) or "set_aside" (return
     them with their raw text). Set `multiline` when quoted fields may hold
-    line breaks."""
+    line breaks, and `file_column` to add each row's file."""
     if isinstance(schema, T.StructType):
         fields = list(schema.fields)
     else:
@@ -107,12 +108,36 @@ def scan_csv_dialect(
         if f.dataType != T.StringType():
             v = v.try_cast(f.dataType)
         cols.append(v.alias(f.name))
+    if file_column:
+        cols.append(F.input_file_name().alias(file_column))
     rows = rows.select(*cols)
     if schema == "infer":
         rows = typed_by_values(rows)
     return rows, set_aside
 
 
+def scan_csv_by_name(
+    spark: SparkSession, paths: list[str], sep: str = ",", encoding: str = "UTF-8", tokens=GENERIC_NULL_TOKENS
+) -> tuple[DataFrame, DataFrame]:
+    """(rows, set_aside) of headed files whose columns differ in order, case or
+    number: all their columns as text, under lower-case names and null where a
+    file lacks one, and `arquivo`.
+
+    The header of each given path is read on its own; paths with equal headers
+    are then scanned together."""
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for path in paths:
+        by_header.setdefault(tuple(header_columns(spark, path, sep, encoding)), []).append(path)
+    parts = []
+    for header, files in by_header.items():
+        schema = T.StructType([T.StructField(c.lower(), T.StringType()) for c in header])
+        parts.append(scan_csv_dialect(spark, files, sep, encoding, schema, tokens, multiline=True, long_records="set_aside", file_column="arquivo"))
+    rows, set_aside = parts[0]
+    for more, aside in parts[1:]:
+        rows, set_aside = rows.unionByName(more, allowMissingColumns=True), set_aside.union(aside)
+    return rows, set_aside
+
+
 def typed_by_values(df: DataFrame) -> DataFrame:
     """Cast text columns to the narrowest type all their values support
     (bigint, double, boolean, else string), found in one aggregate pass."""
