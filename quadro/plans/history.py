@@ -16,6 +16,7 @@ from quadro.functions.dates import month_first_day
 from quadro.operators import loads
 from quadro.plans.common import SQL_FIRST_LOADS, SQL_MES, bronze
 from quadro.sources import store
+from quadro.sources.tables import bounded_side
 
 ID = "id_servidor_portal"
 MAT = "matricula"
@@ -26,8 +27,8 @@ TRACKED = ["padrao_cargo", "cod_uorg_lotacao", "situacao_vinculo"]
 def latest_per_bond(rows: DataFrame) -> DataFrame:
     """One row per bond: the row of its greatest reference month, and among
     that month's rows the one loaded last (the greatest row when several
-    still differ, so the choice never depends on partitioning). A single
-    hash aggregate with partial combining, no sort of the bond's rows."""
+    still differ, so the choice never depends on partitioning). One
+    aggregate with partial combining before the shuffle."""
     cols = [c for c in rows.columns if c not in BOND]
     key = F.struct(F.col("mes").alias("_m"), F.col("_carregado_em").alias("_t"), F.struct(*cols).alias("r"))
     picked = rows.groupBy(*BOND).agg(F.max(key).alias("k"))
@@ -54,39 +55,53 @@ def current_bonds_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_state(snap).select(*b.columns, "ultimo_mes", "presente_no_ultimo_mes")
 
 
+def first_load_rows(new_rows: DataFrame, database: str, loads_table: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of `new_rows` that came with the first load of their file, and
+    the first load of every file merged so far. `loads_table` remembers them, so
+    a reload that arrives on its own is known as one."""
+    spark = new_rows.sparkSession
+    first = loads.first_loads(new_rows)
+    if store.table_exists(spark, database, loads_table):
+        first = first.unionByName(spark.table(f"`{database}`.`{loads_table}`")).groupBy(loads.FILE).agg(F.min(loads.LOADED_AT).alias(loads.LOADED_AT))
+    return new_rows.join(bounded_side(first), [loads.FILE, loads.LOADED_AT], "left_semi"), first
+
+
 def merge_current_bonds(spark: SparkSession, new_bronze_rows: DataFrame, database: str, table: str = "servidores_atual") -> DataFrame:
-    """Merge new snapshot rows into the current-bond table: changed bonds
-    are updated, new ones inserted, absent ones flagged through
-    presente_no_ultimo_mes. The stored rows take part as rows of their own
-    ultimo_mes, so merging the same input again changes nothing and months
-    that load late never override later ones."""
-    snap = loads.snapshot_rows(new_bronze_rows)
+    """Merge new loads into the current-bond table: changed bonds are updated,
+    new ones inserted, absent ones flagged through presente_no_ultimo_mes. The
+    stored rows take part as rows of their own ultimo_mes, so merging the same
+    input again changes nothing and months that load late never override later
+    ones. Files may come in any order; the loads of one file come as they were
+    made, and only the first one counts."""
     cols = new_bronze_rows.columns
+    rows, first = first_load_rows(new_bronze_rows, database, f"{table}_cargas")
+    snap = loads.with_month(rows).select(*cols, "mes")
     if store.table_exists(spark, database, table):
         old = spark.table(f"`{database}`.`{table}`").withColumn("mes", F.col("ultimo_mes"))
-        old = old.select(*cols, "mes")
-        snap = snap.select(*cols, "mes").unionByName(old)
+        snap = snap.unionByName(old.select(*cols, "mes"))
     merged = current_state(snap).select(*cols, "ultimo_mes", "presente_no_ultimo_mes")
     store.replace_table(merged, database, table)
+    store.replace_table(first, database, f"{table}_cargas")
     return spark.table(f"`{database}`.`{table}`")
 
 
 def month_rows_per_bond(snap: DataFrame) -> DataFrame:
     """One row per (bond, mes) with the tracked values: the row loaded last,
     ties broken by the smallest tracked values as text (nulls first). One
-    hash aggregate: min_by over (negated load time, values as text), so a
+    aggregate: min_by over (negated load time, values as text), so a
     bond-month with very many rows is combined map-side, never sorted in
     one task."""
     order = F.struct(
         (-F.unix_micros(F.col("_carregado_em").cast("timestamp"))).alias("t"),
         *[F.col(c).cast("string").alias(f"s{i}") for i, c in enumerate(TRACKED)],
     )
-    picked = snap.groupBy(*BOND, "mes").agg(F.min_by(F.struct(*TRACKED), order).alias("v"))
-    return picked.select(*BOND, "mes", *[F.col(f"v.{c}").alias(c) for c in TRACKED])
+    picked = snap.groupBy(*BOND, "mes").agg(F.min_by(F.struct(*TRACKED), order).alias("v"), F.max(loads.LOADED_AT).alias(loads.LOADED_AT))
+    return picked.select(*BOND, "mes", loads.LOADED_AT, *[F.col(f"v.{c}").alias(c) for c in TRACKED])
 
 
 def versions(per_month: DataFrame) -> DataFrame:
-    """Maximal runs of a bond's present months with equal tracked values."""
+    """Maximal runs of a bond's present months with equal tracked values. `meses`
+    lists each run's months with their load times."""
     w = Window.partitionBy(*BOND).orderBy("mes")
     changed = F.lit(False)
     for c in TRACKED:
@@ -101,6 +116,7 @@ def versions(per_month: DataFrame) -> DataFrame:
         F.max("mes").alias("valid_to"),
         F.max("_last").alias("_last"),
         *[F.first(c, ignorenulls=False).alias(c) for c in TRACKED],
+        F.sort_array(F.collect_list(F.struct("mes", loads.LOADED_AT))).alias("meses"),
     )
     return runs.select(
         *BOND,
@@ -108,6 +124,7 @@ def versions(per_month: DataFrame) -> DataFrame:
         "valid_to",
         *TRACKED,
         (F.col("valid_to") == F.col("_last")).alias("is_current"),
+        "meses",
     )
 
 
@@ -115,30 +132,24 @@ def bond_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
     """Versioned history of each bond's grade, unit and status: one row per
     period in which they stayed the same."""
     snap = loads.snapshot_rows(bronze(spark, base_dir))
-    return versions(month_rows_per_bond(snap))
+    return versions(month_rows_per_bond(snap)).drop("meses")
 
 
 def merge_bond_history(spark: SparkSession, new_bronze_rows: DataFrame, database: str, table: str = "historico_vinculos") -> DataFrame:
-    """Merge new months into the stored history, closing superseded
-    versions. Stored versions re-enter as runs at their first and last
-    month; new months join them, and adjacent runs with equal values fuse.
-    A late month that falls inside a stored run with different values is
-    re-derived correctly only by rebuilding from the snapshots
-    (bond_history_scd2)."""
-    per_month = month_rows_per_bond(loads.snapshot_rows(new_bronze_rows))
+    """Merge new loads into the stored history, closing superseded versions.
+
+    Each stored version keeps the months it was present in (`meses`), so a month
+    that loads late may split it, and the table always equals
+    `bond_history_scd2` over all loads so far. Files may come in any order; of
+    the loads of one file only the first one counts."""
+    rows, first = first_load_rows(new_bronze_rows, database, f"{table}_cargas")
+    months = loads.with_month(rows).select(*BOND, "mes", loads.LOADED_AT, *TRACKED)
     if store.table_exists(spark, database, table):
-        old = spark.table(f"`{database}`.`{table}`")
-        ends = old.select(*BOND, F.col("valid_from").alias("mes"), *TRACKED).unionByName(
-            old.select(*BOND, F.col("valid_to").alias("mes"), *TRACKED)
-        )
-        both = per_month.withColumn("_new", F.lit(1)).unionByName(ends.withColumn("_new", F.lit(0)))
-        # New months win over stored run ends of the same bond and month.
-        per_month = both.groupBy(*BOND, "mes").agg(
-            F.max_by(F.struct(*TRACKED), "_new").alias("t")
-        ).select(*BOND, "mes", "t.*")
-    merged = versions(per_month)
-    store.replace_table(merged, database, table)
-    return spark.table(f"`{database}`.`{table}`")
+        old = spark.table(f"`{database}`.`{table}`").select(*BOND, F.explode("meses").alias("m"), *TRACKED)
+        months = months.unionByName(old.select(*BOND, "m.mes", f"m.{loads.LOADED_AT}", *TRACKED))
+    store.replace_table(versions(month_rows_per_bond(months)), database, table)
+    store.replace_table(first, database, f"{table}_cargas")
+    return spark.table(f"`{database}`.`{table}`").drop("meses")
 
 
 def monthly_movements(spark: SparkSession, base_dir: str) -> DataFrame:
