@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadro.sources.store import stored_table
+
 # Above this many rows a dimension is joined by shuffle instead of broadcast.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -26,6 +28,8 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables: str | Database, name: str) -> DataFrame:
     """One table of a folder holding `<name>.parquet` entries, or of a database."""
     if isinstance(tables, Database):
+        # Another session may have added rows or columns since this one looked.
+        spark.catalog.refreshTable(f"`{tables.name}`.`{stored_table(spark, tables.name, name) or name}`")
         return spark.table(f"`{tables.name}`.`{name}`")
     return spark.read.parquet(table_path(tables, name))
 

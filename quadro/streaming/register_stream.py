@@ -18,6 +18,7 @@ stopped:
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,10 @@ from pyspark.sql import types as T
 from quadro.functions.cpf import cpf_missing, cpf11
 from quadro.functions.register import ACTIVE_STATUSES
 from quadro.functions.text import month_of_source
+from quadro.plans.common import BRONZE, LANDING
+from quadro.session import scratch_path
+from quadro.sources import store
+from quadro.sources.tables import Database, bounded_side, read_table, table_path
 
 FILE = "_arquivo_origem"
 LOADED_AT = "_carregado_em"
@@ -70,8 +75,6 @@ def dedup_reloads_batch(batch: DataFrame, batch_id: int, out_dir: str, seen_dir:
     """Keep the rows of each file's first load: the load time remembered
     from earlier batches, or for a file first seen now, the earliest load
     time of this batch."""
-    from quadro.sources.tables import bounded_side
-
     spark = batch.sparkSession
     seen = bounded_side(_earlier_batches(spark, seen_dir, batch_id, f"{FILE} STRING, first_load TIMESTAMP_NTZ"))
     # One row per file of this micro-batch: bounded by the files per trigger.
@@ -189,74 +192,106 @@ def run_quarantine_routing(stream: DataFrame, silver_dir: str, quarantine_dir: s
 LANDING_SCHEMA = "arquivo STRING, linha BIGINT, conteudo BINARY, recebido_em TIMESTAMP_NTZ"
 
 
-def ingest_records_batch(
-    batch: DataFrame, batch_id: int, root: str, table_columns: list[str], final: bool = False
-) -> None:
-    """Stage this batch's landing records, then parse every file that is
-    complete and not yet emitted: all its records 0..last are staged and
-    either a later file has started to arrive or the stream is being
-    flushed (`final`). Each step writes under its batch id folder.
+FILE_RANGES = "arquivo STRING, n BIGINT, upto BIGINT"
+
+
+def _load_time(spark: SparkSession, root: str, batch_id: int) -> dt.datetime:
+    """The load time of a batch, kept so that a replay writes the same load."""
+    folder = _batch_dir(f"{root}/times", batch_id)
+    if not _exists(spark, f"{folder}/_SUCCESS"):
+        now = spark.createDataFrame([(dt.datetime.now(),)], "at TIMESTAMP_NTZ")
+        now.write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder).first()["at"]
+
+
+def ingest_records_batch(batch: DataFrame, batch_id: int, root: str, database: str, table: str) -> None:
+    """Keep this batch's landing records, then load every file of which all
+    records up to the last one known have arrived: those not loaded before.
 
-    Records are staged partitioned by file, and completeness is decided from
-    small per-batch file statistics, so a batch reads only those statistics
-    and the records of the files it emits, never the whole staging area."""
+    So files may arrive in turns, in any order and over any number of batches,
+    and more records of a file follow when they come. Kept records are
+    partitioned by file, and small per-batch counts tell which files are
+    complete, so a batch reads the records of the files it loads only. All that
+    a batch writes carries its id or its load time, and a replay overwrites it."""
     from quadro.plans.ingestion import header_names, parse_register, register_columns, register_records
 
     spark = batch.sparkSession
-    staged_root = f"{root}/staged"
-    batch.select("arquivo", "linha", "conteudo", "recebido_em").write.mode("overwrite").partitionBy(
-        "arquivo"
-    ).parquet(_batch_dir(staged_root, batch_id))
-    batch.groupBy("arquivo").agg(
-        F.count(F.lit(1)).alias("n"), F.max("linha").alias("last"), F.max("recebido_em").alias("t")
-    ).write.mode("overwrite").parquet(_batch_dir(f"{root}/file_stats", batch_id))
-    stats = _earlier_batches(
-        spark, f"{root}/file_stats", batch_id + 1, "arquivo STRING, n BIGINT, last BIGINT, t TIMESTAMP_NTZ"
-    )
-    files = stats.groupBy("arquivo").agg(F.sum("n").alias("n"), F.max("last").alias("last"), F.max("t").alias("t"))
-    emitted = _earlier_batches(spark, f"{root}/emitted", batch_id, "arquivo STRING")
-    newest = files.agg(F.max("t")).scalar()
-    ready = files.filter((F.col("n") == F.col("last") + 1) & (F.lit(final) | (F.col("t") < newest)))
-    ready = ready.join(emitted, "arquivo", "left_anti").select("arquivo")
-    names = [r["arquivo"] for r in ready.collect()]
-    ready.write.mode("overwrite").parquet(_batch_dir(f"{root}/emitted", batch_id))
-    if not names:
+    batch = batch.persist()
+    batch.write.mode("overwrite").partitionBy("arquivo").parquet(_batch_dir(f"{root}/records", batch_id))
+    arrived = batch.groupBy("arquivo").agg(F.count(F.lit(1)).alias("n"), F.max("linha").alias("upto"))
+    arrived.write.mode("overwrite").parquet(_batch_dir(f"{root}/arrived", batch_id))
+    batch.unpersist()
+
+    arrived = _earlier_batches(spark, f"{root}/arrived", batch_id + 1, FILE_RANGES).groupBy("arquivo").agg(F.sum("n").alias("n"), F.max("upto").alias("upto"))
+    loaded = _earlier_batches(spark, f"{root}/loaded", batch_id, FILE_RANGES).groupBy("arquivo").agg(F.max("upto").alias("loaded"))
+    ready = arrived.where("n = upto + 1").join(loaded, "arquivo", "left").where("loaded is null or loaded < upto")
+    ready.select("arquivo", "n", "upto").write.mode("overwrite").parquet(_batch_dir(f"{root}/loaded", batch_id))
+    if ready.isEmpty():
         return
-    staged = (
-        spark.read.schema(f"{LANDING_SCHEMA}, batch_id BIGINT")
-        .parquet(staged_root)
-        .filter(F.col("arquivo").isin(*names) & (F.col("batch_id") <= batch_id))
-        .drop("batch_id")
-    )
-    records = register_records(staged, "siape/")
-    load_time = dt.datetime.now().replace(microsecond=0)
-    cols = register_columns(table_columns, header_names(records))
-    rows, rejected = parse_register(records, cols, load_time)
-    rows.write.mode("overwrite").parquet(_batch_dir(f"{root}/rows", batch_id))
-    rejected.write.mode("overwrite").parquet(_batch_dir(f"{root}/rejected", batch_id))
-
-
-def run_ingest_records(stream: DataFrame, root: str, checkpoint: str, table_columns: list[str]) -> None:
-    """Stage and parse streamed landing records of the active register.
-    Call flush_ingest_records after the stream drains to emit the files
-    whose end has been reached."""
+    kept = spark.read.schema(f"{LANDING_SCHEMA}, batch_id BIGINT").parquet(f"{root}/records").where(F.col("batch_id") <= batch_id)
+    new = kept.join(bounded_side(ready.select("arquivo", "loaded")), "arquivo").where("linha = 0 or loaded is null or linha > loaded")
+    records = register_records(new.drop("batch_id", "loaded"), "siape/")
+    load_time = _load_time(spark, root, batch_id)
+    stored = spark.table(f"`{database}`.`{table}`").columns if store.table_exists(spark, database, table) else []
+    rows, rejected = parse_register(records, register_columns(stored, header_names(records)), load_time)
+    store.write_load(rejected, database, f"{table}_rejeitados", LOADED_AT, load_time)
+    store.write_load(rows, database, table, LOADED_AT, load_time)
+
+
+def run_ingest_records(stream: DataFrame, root: str, checkpoint: str, database: str, table: str = "cadastro_bronze") -> DataFrame:
+    """Load streamed landing records of the active register into a bronze table
+    and return it. `root` keeps the records that have arrived."""
     siape = stream.filter(F.col("arquivo").startswith("entrada/siape/"))
     q = (
-        siape.writeStream.foreachBatch(lambda df, b: ingest_records_batch(df, b, root, table_columns))
+        siape.writeStream.foreachBatch(lambda df, b: ingest_records_batch(df, b, root, database, table))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     _wait(q)
+    return read_table(stream.sparkSession, Database(database), table)
+
+
+# ------------------------------------------- streams over the stored tables
+
+
+def table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """The files of a stored table as a stream, one file a batch. The pattern
+    lets a table of a single file be a stream too."""
+    return read_stream(spark, f"{table_path(base_dir, name)}*", read_table(spark, base_dir, name).schema)
+
+
+def stream_dedup_reloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The active register without reloads of files the stream has seen."""
+    root = scratch_path(spark, "stream-dedup")
+    stream = table_stream(spark, base_dir, BRONZE)
+    run_dedup_reloads(stream, f"{root}/out", f"{root}/seen", f"{root}/checkpoint")
+    return read_batches(spark, f"{root}/out", stream.columns)
+
+
+def stream_monthly_headcount(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bonds and people per reference month, kept up over the stream of loads."""
+    root = scratch_path(spark, "stream-headcount")
+    return run_monthly_headcount(table_stream(spark, base_dir, BRONZE), f"{root}/table", f"{root}/checkpoint")
+
+
+def stream_quarantine_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streamed rows without a usable CPF or active status, with the reason."""
+    root = scratch_path(spark, "stream-quarantine")
+    stream = table_stream(spark, base_dir, BRONZE)
+    run_quarantine_routing(stream, f"{root}/silver", f"{root}/quarantine", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/quarantine").select(*stream.columns, "motivo")
 
 
-def flush_ingest_records(spark: SparkSession, root: str, table_columns: list[str]) -> None:
-    """Emit every complete file still waiting once the source has drained;
-    it runs as one more batch after the last committed one."""
-    stats = f"{root}/file_stats"
-    last = spark.read.parquet(stats).agg(F.max("batch_id")).first()[0]
-    empty = spark.createDataFrame([], LANDING_SCHEMA)
-    ingest_records_batch(empty, int(last) + 1, root, table_columns, final=True)
+def stream_ingest_register_files(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
+    """Received active-register records loaded as a stream. By default the rows
+    go to a new database whose table has the register's columns."""
+    root = scratch_path(spark, "stream-ingest")
+    database = database or f"fluxo_{uuid.uuid4().hex[:12]}"
+    if not store.table_exists(spark, database, BRONZE):
+        store.replace_table(read_table(spark, base_dir, BRONZE).limit(0), database, BRONZE, [LOADED_AT])
+    rows = run_ingest_records(table_stream(spark, base_dir, LANDING), root, f"{root}/checkpoint", database)
+    return rows.select(*[c for c in rows.columns if c not in (FILE, LOADED_AT)], FILE, LOADED_AT)
 
 
 # Reference SQL of the drained results, for tests against the whole table.

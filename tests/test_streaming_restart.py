@@ -1,13 +1,17 @@
 """Streaming jobs stopped half way and restarted from their checkpoints give
 the same result as the batch jobs over the whole table."""
 
+import datetime as dt
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from quadro.operators import loads
+from quadro.plans import ingestion
 from quadro.plans.common import bronze
+from quadro.sources import store
 from quadro.streaming import register_stream as rs
 from tests.oracle import rows_of_spark
 
@@ -47,3 +51,49 @@ def test_dedup_and_headcount_survive_restart(spark, tiny, scratch_dir):
         F.count_distinct("id_servidor_portal").alias("people"),
     )
     assert rows_of_spark(counts) == rows_of_spark(want)
+
+
+def test_files_arriving_in_turns_with_a_stop_load_as_in_one_batch(spark, scratch_dir, monkeypatch):
+    # Made-up records: two files in turns, one record ahead of its turn, one file that grows later.
+    lines = {"01": ["ID_SERVIDOR_PORTAL;NOME", "1;A", "1;A", "2;B;x", "", "3;C"], "02": ["NOME;ID_SERVIDOR_PORTAL", "D;4", "E;5"]}
+    arrivals = [("01", 0), ("02", 0), ("01", 1), ("02", 2), ("02", 1), ("01", 2), ("01", 3), ("01", 5), ("01", 4)]
+    schema = "arquivo STRING, linha BIGINT, conteudo BINARY, recebido_em TIMESTAMP_NTZ"
+    record = lambda f, i: (f"entrada/siape/202512_Cadastro_01_{f}.csv", i, lines[f][i].encode(), dt.datetime(2025, 12, 5))
+    src = os.path.join(scratch_dir, "records")
+
+    def arrive(part):
+        for f, i in part:
+            spark.createDataFrame([record(f, i)], schema).coalesce(1).write.parquet(os.path.join(src, f"{time.time_ns()}"))
+            time.sleep(0.02)
+
+    def run():
+        stream = rs.read_stream(spark, os.path.join(src, "*"), spark.createDataFrame([], schema).schema, 2)
+        return rs.run_ingest_records(stream, os.path.join(scratch_dir, "kept"), os.path.join(scratch_dir, "ck"), "t_stream")
+
+    arrive(arrivals[:5])
+    write = store.write_load
+
+    def stopping(df, database, table, *rest):
+        write(df, database, table, *rest)
+        if table == "cadastro_bronze":
+            raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(store, "write_load", stopping)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    run()
+    arrive(arrivals[5:])
+    got = run().drop("_carregado_em")
+    land = spark.createDataFrame([record(f, i) for f in lines for i in range(len(lines[f]))], schema)
+    ingestion.run_ingest_active(spark, land, "t_stream_batch")
+    want = spark.table("t_stream_batch.cadastro_bronze").select(got.columns)
+    assert rows_of_spark(got) == rows_of_spark(want) and got.count() == 5
+    assert [r["linha"] for r in spark.table("t_stream.cadastro_bronze_rejeitados").collect()] == [3]
+
+
+def test_stream_over_the_received_files_equals_the_batch_job(spark, tiny):
+    got = rs.stream_ingest_register_files(spark, tiny).drop("_carregado_em")
+    want = ingestion.ingest_active_register(spark, tiny).drop("_carregado_em")
+    assert got.columns == want.columns
+    assert rows_of_spark(got) == rows_of_spark(want)
