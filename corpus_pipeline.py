@@ -16,16 +16,18 @@ from quadro.llm.line_dedup import without_repeated_lines
 from quadro.llm.near_duplicates import keep_first_of_each_class
 from quadro.llm.packing import pack_documents
 from quadro.llm.surrogates import with_surrogates
-from quadro.llm.toxicity import fit_classifier, labelled_texts, toxicity_scores
+from quadro.llm.toxicity import fit_classifier, toxicity_scores
 from quadro.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that the classifier, trained on all labelled ones, doesn't reject."""
-    net = fit_classifier(labelled_texts(docs, read_table(spark, base_dir, "labels")))
-    rejected = toxicity_scores(docs, net).where("rejected").select(F.struct("doc_id", "text_hash").alias("_doc")).distinct()
-    keyed = docs.withColumn("_doc", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    return keyed.join(stored(rejected, "rejected"), "_doc", "left_anti").select(docs.columns)
+    """Documents that the classifier, trained on labelled ones, doesn't reject.
+    Null and empty texts stay; equal rows stay or go together."""
+    net = fit_classifier(docs, read_table(spark, base_dir, "labels"))
+    scores = toxicity_scores(docs, net).where("rejected").select("doc_id", "text_hash").distinct()
+    rejected = stored(scores, "rejected")
+    same = docs["doc_id"].eqNullSafe(rejected["doc_id"]) & (F.xxhash64(docs["text"]) == rejected["text_hash"])
+    return docs.join(rejected, same, "left_anti")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
