@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadro.llm.common import documents, stored
 
-# What is looked for; bounded repeats keep the search linear in the text.
+# What is looked for; bounded repeats keep the search linear in the text. A
+# secret goes on to the next white space or quote, however long it is.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
-    "secret": r"\b(?i:password|passwd|secret|token|api_key|apikey)\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9+/_-]{8,256}",
+    "secret": r"\b(?i:password|passwd|secret|token|api_key|apikey)\s{0,3}[=:]\s{0,3}[\"']?[^\s\"']{8,}",
     "key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)",
     "tax id": r"(?<!\d)(?:\d{3}\.\d{3}\.\d{3}-\d{2}|\d{3}-\d{2}-\d{4})(?!\d)",
@@ -160,6 +163,7 @@ def with_surrogates(docs: DataFrame, secret: str) -> DataFrame:
     return out.select(*docs.columns, "n_replaced")
 
 
-def documents_with_surrogates(spark: SparkSession, base_dir: str, secret: str = "change me") -> DataFrame:
-    """All `documents` with their personal data replaced."""
-    return with_surrogates(documents(spark, base_dir), secret)
+def documents_with_surrogates(spark: SparkSession, base_dir: str, secret: str | None = None) -> DataFrame:
+    """All `documents` with their personal data replaced. Without a `secret`
+    the run takes a random key, so nobody can work the surrogates out again."""
+    return with_surrogates(documents(spark, base_dir), secret or token_hex(32))
