@@ -7,6 +7,7 @@ last keep the columns of `documents`."""
 from __future__ import annotations
 
 import os
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +45,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents with surrogates in place of personal data, keyed by the
-    environment variable SURROGATE_KEY."""
-    return with_surrogates(docs, os.environ.get("SURROGATE_KEY", "change me")).select(docs.columns)
+    environment variable SURROGATE_KEY, or by a random key for this run."""
+    return with_surrogates(docs, os.environ.get("SURROGATE_KEY") or token_hex(32)).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
