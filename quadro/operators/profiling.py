@@ -11,6 +11,8 @@ exchange, keeping at most k values per column per partition.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -178,87 +180,23 @@ def approx_distinct_counts(
     )
 
 
-# Separates column name and value in one key; column names never hold it,
-# and keys are split at its first occurrence.
-KEY_SEP = "\u001f"
-
-
-def _misra_gries(capacity: int, buffer_entries: int = 200_000):
-    """Per-partition frequent-value summaries over keys 'column<US>value':
-    at most `capacity` counters per column, each undercounting by at most
-    (rows seen) / (capacity + 1). Arrow batches are counted exactly with
-    pandas; once the buffered counts reach `buffer_entries` they are merged
-    into the running summary by adding counters and subtracting each
-    column's (capacity + 1)-th largest (mergeable summaries). Memory stays
-    bounded by the buffer and the counters."""
-
-    def reduce(parts):
-        import pandas as pd
-
-        merged = pd.concat(parts).groupby(level=0, sort=False).sum()
-        df = pd.DataFrame({"k": merged.index, "n": merged.to_numpy()})
-        df["c"] = df["k"].str.partition(KEY_SEP)[0]
-        df = df.sort_values(["c", "n"], ascending=[True, False], kind="stable")
-        position = df.groupby("c", sort=False).cumcount()
-        kth = df.loc[position.to_numpy() == capacity].set_index("c")["n"]
-        if len(kth):
-            df["n"] = df["n"] - df["c"].map(kth).fillna(0).astype("int64")
-            df = df[df["n"] > 0]
-        return df.set_index("k")["n"]
-
-    def summarize(batches):
-        import pandas as pd
-
-        state = None
-        buffer, size = [], 0
-        for pdf in batches:
-            counts = pdf["k"].value_counts(sort=False)
-            buffer.append(counts)
-            size += len(counts)
-            if size >= buffer_entries:
-                state = reduce(([state] if state is not None else []) + buffer)
-                buffer, size = [], 0
-        if buffer or state is not None:
-            state = reduce(([state] if state is not None else []) + buffer)
-            parts = state.index.to_series().str.partition(KEY_SEP)
-            yield pd.DataFrame(
-                {"column_name": parts[0].to_numpy(), "value": parts[2].to_numpy(), "est": state.to_numpy().astype("int64")}
-            )
-
-    return summarize
-
-
-def frequent_values(
-    df: DataFrame, support: float = 0.01, cols: list[str] | None = None, capacity: int | None = None
-) -> DataFrame:
+def frequent_values(df: DataFrame, support: float = 0.01, cols: list[str] | None = None, buckets: int = 256) -> DataFrame:
     """(column_name, value, n_est) for values held by at least `support` of
     the rows, in bounded memory.
 
-    Pass one keeps a Misra-Gries summary per column in every partition
-    (bounded counters), and the summaries are summed by a hash-partitioned
-    aggregate, so no single task merges them all. Any value with at least
-    support * N rows keeps a summed estimate of at least
-    (support - 1 / (capacity + 1)) * N, which bounds the candidate set to
-    about 1 / that share per column. Pass two counts those candidates
-    exactly over all rows, with the bounded candidate set broadcast."""
-    names = cols or df.columns
-    capacity = capacity or max(1000, int(10 / support))
+    A first pass keeps a frequent-items sketch per column and bucket of input
+    partitions, and the sketches merge to one per column. They track so many
+    items that a count is off by less than a thirtieth of the support, so the
+    candidates, at most twice as many as values can reach the support, hold every
+    value wanted. A second pass counts those candidates exactly."""
+    tracked = math.ceil(100 / support)
     rows = df.agg(F.count(F.lit(1))).scalar()
-    long = long_values(df, names).filter(F.col(VALUE).isNotNull())
-    keys = long.select(F.concat(F.col(COLUMN), F.lit(KEY_SEP), F.col(VALUE)).alias("k"))
-    summaries = keys.mapInPandas(_misra_gries(capacity), "column_name STRING, value STRING, est BIGINT")
-    floor = F.lit(support) * rows - rows / F.lit(capacity + 1)
-    cand = (
-        summaries.groupBy(COLUMN, VALUE)
-        .agg(F.sum("est").alias("est"))
-        .filter(F.col("est") >= floor)
-        .select(COLUMN, VALUE)
-    )
-    counted = (
-        long.join(F.broadcast(cand), [COLUMN, VALUE], "left_semi")
-        .groupBy(COLUMN, VALUE)
-        .agg(F.count(F.lit(1)).alias("n_est"))
-    )
-    return counted.filter(F.col("n_est") >= F.lit(support) * rows).select(
-        COLUMN, VALUE, F.col("n_est").cast("bigint")
+    long = long_values(df, cols or df.columns).filter(F.col(VALUE).isNotNull())
+    sketches = long.groupBy(COLUMN, F.pmod(F.spark_partition_id(), F.lit(buckets)).alias("_b")).agg(
+        F.expr(f"approx_top_k_accumulate({VALUE}, {tracked})").alias("sketch")
     )
+    merged = sketches.groupBy(COLUMN).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    found = F.explode(F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / support)})")).alias("x")
+    candidates = merged.select(COLUMN, found).select(COLUMN, F.col("x.item").alias(VALUE))
+    counted = long.join(F.broadcast(candidates), [COLUMN, VALUE], "left_semi").groupBy(COLUMN, VALUE).agg(F.count(F.lit(1)).alias("n_est"))
+    return counted.filter(F.col("n_est") >= F.lit(support) * rows).select(COLUMN, VALUE, F.col("n_est").cast("bigint"))

@@ -256,28 +256,24 @@ def retiree_snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def malformed_record_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per landing file: header field count, data records and how many are
-    blank, short or over-long. Records are counted where they lie; the
-    header count meets them through a one-row-per-file join."""
+    blank, short or over-long. Records are counted by their number of fields
+    where they lie, so no text is shuffled; the few counts of each file then
+    meet its header."""
     recs = lz.decoded(landing(spark, base_dir), LATIN1)
-    sep = F.when(F.col("arquivo").startswith("entrada/hospital/"), F.lit(",")).otherwise(F.lit(";"))
-    n_semi = lz.field_count(F.col("text"), ";")
-    n_comma = lz.field_count(F.col("text"), ",")
-    recs = recs.withColumn("_n", F.when(sep == ",", n_comma).otherwise(n_semi))
-    hdr = recs.filter(F.col("linha") == 0).select("arquivo", F.col("_n").cast("int").alias("fields_expected"))
-    data = recs.filter(F.col("linha") > 0)
-    blank = F.col("text") == ""
-    j = data.join(hdr.withColumnRenamed("fields_expected", "_exp"), "arquivo", "left")
-    per = j.groupBy("arquivo").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(blank).alias("blank"),
-        F.count_if(~blank & (F.col("_n") < F.col("_exp"))).alias("short"),
-        F.count_if(~blank & (F.col("_n") > F.col("_exp"))).alias("long"),
+    comma = F.col("arquivo").startswith("entrada/hospital/")
+    fields = F.when(comma, lz.field_count(F.col("text"), ",")).otherwise(lz.field_count(F.col("text"), ";"))
+    counts = recs.groupBy("arquivo", (F.col("linha") == 0).alias("is_header"), (F.col("text") == "").alias("is_blank"), fields.alias("fields")).agg(
+        F.count(F.lit(1)).alias("n")
     )
-    out = hdr.join(per, "arquivo", "left")
-    return out.select(
-        "arquivo",
-        "fields_expected",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("records", "blank", "short", "long")],
+    expected = F.max(F.when(F.col("is_header"), F.col("fields"))).over(Window.partitionBy("arquivo"))
+    total = lambda condition: F.coalesce(F.sum(F.when(~F.col("is_header") & condition, F.col("n"))), F.lit(0)).cast("bigint")
+    return (
+        counts.withColumn("fields_expected", expected).where("fields_expected is not null").groupBy("arquivo", "fields_expected").agg(
+            total(F.lit(True)).alias("records"),
+            total(F.col("is_blank")).alias("blank"),
+            total(~F.col("is_blank") & (F.col("fields") < F.col("fields_expected"))).alias("short"),
+            total(~F.col("is_blank") & (F.col("fields") > F.col("fields_expected"))).alias("long"),
+        )
     )
 
 
@@ -399,7 +395,10 @@ def generic_csv_profile(landing_rows: DataFrame) -> DataFrame:
 
 
 def infer_type(filled: int, ints: int, nums: int, bools: int) -> str:
-    """The narrowest type all non-empty values of a column support."""
+    """The narrowest type all non-empty values of a column support; a column
+    without any is a double, which later values fit best."""
+    if not filled:
+        return "double"
     if ints == filled:
         return "bigint"
     if nums == filled:
@@ -436,7 +435,7 @@ def plan_generic_loads(
         if i == 0 and not stored:
             for name in header:
                 r = rows.get(name.lower())
-                t = infer_type(r["filled"], r["bigint"], r["double"], r["boolean"]) if r else "bigint"
+                t = infer_type(r["filled"], r["bigint"], r["double"], r["boolean"]) if r else "double"
                 schema.append((name, t))
             statuses.append({"arquivo": f, "error": None})
             continue

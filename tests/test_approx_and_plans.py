@@ -164,7 +164,7 @@ def test_frequent_values_hot_key_many_partitions(spark):
         .otherwise(F.concat(F.lit("v"), (F.col("id") % 9000).cast("string")))
         .alias("a")
     ).repartition(16)
-    got = {r["value"]: r["n_est"] for r in profiling.frequent_values(df, 0.01, capacity=50).collect()}
+    got = {r["value"]: r["n_est"] for r in profiling.frequent_values(df, 0.01).collect()}
     exact = {r["value"]: r["n"] for r in profiling.value_counts(df).collect()}
     assert got == {v: c for v, c in exact.items() if c >= 0.01 * n}
     assert got["hot"] == n // 3
