@@ -65,7 +65,8 @@ def unit_cells(hashes: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id, the hash of the text, and the band keys (null without words)."""
+    """doc_id, the hash of the text, its number of runs, and the band keys
+    (null without words)."""
     known = WordHashes()
     k = BANDS * BAND_WIDTH
 
@@ -77,7 +78,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = mix(keys * GOLDEN + ranks[:, i::BAND_WIDTH])
         # Texts without words have no neighbours.
         bands = pa.array([b if len(c) else None for b, c in zip(keys.view(np.int64), cells, strict=True)], pa.list_(pa.int64()))
-        return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(prints, pa.string()), bands], ["doc_id", "print", "bands"])
+        runs = pa.array([len(c) for c in cells], pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(prints, pa.string()), runs, bands], ["doc_id", "print", "runs", "bands"])
 
     for batch in batches:
         ids, prints, cells, size = [], [], [], 0
@@ -111,6 +113,27 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(found, pa.float64())], ["a", "b", "distance"])
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    known = WordHashes()
+    for batch in batches:
+        for doc, text in zip(batch["doc"].to_pylist(), text_bytes(batch["text"]), strict=True):
+            cells = unit_cells(shingles(known.of(text.lower().split()), SHINGLE_WORDS))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(cells), doc)), pa.array(cells.view(np.int64))], ["doc", "run"])
+
+
+def own_runs(texts: DataFrame) -> DataFrame:
+    """How many runs of each text (doc, text) no other one of them has: (doc,
+    own), without the texts that share all of theirs."""
+    runs = texts.mapInArrow(_runs, "doc long, run long").groupBy("run").agg(F.count("*").alias("n"), F.min("doc").alias("doc"))
+    return runs.where("n = 1").groupBy("doc").agg(F.count("*").alias("own"))
+
+
+def several_groups(active: DataFrame) -> DataFrame:
+    """The rows of bands whose members don't all belong to one group yet."""
+    mixed = active.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    return active.join(mixed.select("band"), "band", "left_semi")
+
+
 def similar_links(bands: DataFrame, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Enough links (a, b) between different documents to connect all that a
     chain of pairs in a common band and of at least `similarity` connects.
@@ -120,33 +143,45 @@ def similar_links(bands: DataFrame, docs: DataFrame, similarity: float = SIMILAR
     at first and four times as many each round, until every member has been a
     pivot or the band has nothing left to connect. Members of one group are
     not compared any more. Nor are members whose distances to the band's first
-    pivot differ by more than a link spans: the distance is a metric."""
-    reach = 1 - similarity + 1e-9
+    pivot differ by more than a link spans: the distance is a metric.
+
+    After the first round, texts are also judged by the runs they share with
+    any other text still compared. No pair can have more in common than the
+    poorer of the two shares, so most texts that have no partner leave without
+    being compared, and those with the fewest runs of their own become pivots."""
+    least, reach = similarity - 1e-9, 1 - similarity + 1e-9
     sizes = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    active = stored(bands.join(sizes, "band").select("band", "doc"), "bands")
+    active = stored(bands.join(sizes, "band").select("band", "doc", "runs"), "bands")
     texts = docs.select(F.col("doc_id").alias("doc"), "text").join(active.select("doc").distinct(), "doc", "left_semi")
     texts = stored(texts.dropDuplicates(["doc"]), "texts")
-    active = active.withColumns({"label": F.col("doc"), "near": F.lit(0.0)})
+    active = active.withColumns({"label": F.col("doc"), "near": F.lit(0.0), "own": F.lit(0)})
     links, pivots = bands.sparkSession.createDataFrame([], "a long, b long"), 1
     while active.limit(1).count():
         # The same documents lead in every band, so that pairs repeat and are measured once.
         part = F.pmod(F.xxhash64("doc"), F.lit(pivots)).alias("part")
-        lead = active.groupBy("band", part).agg(F.min(F.struct("doc", "label", "near")).alias("lead")).select("band", "lead")
-        pairs = active.join(lead, "band").where((F.col("label") != F.col("lead.label")) & (F.abs(F.col("near") - F.col("lead.near")) <= reach))
-        pairs = stored(pairs.select("band", F.col("doc").alias("a"), F.col("lead.doc").alias("b")), "pairs")
+        lead = active.groupBy("band", part).agg(F.min(F.struct("own", "doc", "label", "near", "runs")).alias("lead")).select("band", "lead")
+        worthwhile = F.col("label") != F.col("lead.label")
+        if pivots > 1:
+            common = F.least(F.col("runs") - F.col("own"), F.col("lead.runs") - F.col("lead.own"))
+            worthwhile &= F.abs(F.col("near") - F.col("lead.near")) <= reach
+            worthwhile &= common >= least * (F.col("runs") + F.col("lead.runs") - common)
+        pairs = active.join(lead, "band").where(worthwhile)
+        pairs = stored(pairs.select("band", "runs", F.col("doc").alias("a"), F.col("lead.doc").alias("b")), "pairs")
         once = pairs.select(F.least("a", "b").alias("b"), F.greatest("a", "b").alias("a")).distinct()
         named = once.join(texts.withColumnRenamed("doc", "a"), "a")
         named = named.join(texts.select(F.col("doc").alias("b"), F.col("text").alias("pivot_text")), "b")
         measured = stored(named.select("a", "b", "text", "pivot_text").mapInArrow(_measure, "a long, b long, distance double"), "distances")
         links = stored(links.union(measured.where(F.col("distance") <= reach).select("a", "b")), "links")
         if pivots == 1:
-            active = pairs.join(measured, ["a", "b"]).select("band", F.col("a").alias("doc"), F.col("distance").alias("near"))
+            active = pairs.join(measured, ["a", "b"]).select("band", F.col("a").alias("doc"), "runs", F.col("distance").alias("near"))
         else:
-            active = active.join(lead.select("band", F.col("lead.doc").alias("doc")), ["band", "doc"], "left_anti").drop("label")
+            active = active.join(lead.select("band", F.col("lead.doc").alias("doc")), ["band", "doc"], "left_anti")
         groups = connected(links).withColumnRenamed("node", "doc")
-        active = stored(active.join(groups, "doc", "left").select("band", "doc", F.coalesce("label", "doc").alias("label"), "near"), "bands")
-        mixed = active.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        active = stored(active.join(mixed.select("band"), "band", "left_semi"), "bands")
+        active = active.select("band", "doc", "runs", "near").join(groups, "doc", "left").withColumn("label", F.coalesce("label", "doc"))
+        active = stored(several_groups(active), "bands")
+        own = stored(own_runs(texts.join(active.select("doc").distinct(), "doc", "left_semi")), "own")
+        active = active.join(own, "doc", "left").fillna(0, "own").where(F.col("runs") - F.col("own") >= least * F.col("runs"))
+        active = stored(several_groups(active), "bands")
         pivots *= 4
     return links
 
@@ -166,7 +201,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     docs = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.md5(F.coalesce("text", F.lit(""))).alias("print"), "text"
     )
-    sketches = stored(docs.mapInArrow(_sketch, "doc_id long, print string, bands array<long>"), "sketches")
+    sketches = stored(docs.mapInArrow(_sketch, "doc_id long, print string, runs long, bands array<long>"), "sketches")
     several = sketches.groupBy("doc_id").agg(F.min("print").alias("low"), F.max("print").alias("high")).where("low < high")
     passed_over = stored(sketches.join(several, "doc_id").where("print < high").select("doc_id", "print").distinct(), "passed")
     docs = docs.join(passed_over, ["doc_id", "print"], "left_anti")
@@ -176,7 +211,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     copies = sketches.select("doc_id", "print").distinct().join(firsts, "print", "left")
     copies = stored(copies.select("doc_id", F.coalesce("first", "doc_id").alias("doc")), "copies")
     leaders = copies.where("doc_id = doc").select("doc_id")
-    bands = sketches.join(leaders, "doc_id").select(F.explode("bands").alias("band"), F.col("doc_id").alias("doc")).distinct()
+    bands = sketches.join(leaders, "doc_id").select(F.explode("bands").alias("band"), F.col("doc_id").alias("doc"), "runs").distinct()
     links = similar_links(bands, docs)
     links = stored(links, "links")
     groups = connected(links)

@@ -66,6 +66,25 @@ def test_large_group_of_near_copies_stays_linear(spark):
     assert sum(r["n_links"] for r in got) < 20 * 1500
 
 
+def test_large_group_around_the_limit_equals_brute_force(spark):
+    rng = random.Random(5)
+    base, rows = [f"w{i}" for i in range(200)], []
+    for i in range(500):
+        text = list(base)
+        for place in rng.sample(range(200), rng.randrange(1, 9)):
+            text[place] = f"n{i}x{place}"
+        rows.append((i, " ".join(text)))
+    grams = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for _, t in rows for w in [t.split()]]
+    links = [(a, b) for a, x in enumerate(grams) for b in range(a) if len(x & grams[b]) >= 0.8 * len(x | grams[b])]
+    label = list(range(500))
+    for _ in rows:
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    got = near_duplicate_classes(spark.createDataFrame([(i, t, "", 0) for i, t in rows], SCHEMA)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == dict(enumerate(label))
+    assert 20 < len(set(label)) < 480
+
+
 def test_empty_table_and_long_chain(spark):
     assert near_duplicate_classes(spark.createDataFrame([], SCHEMA)).collect() == []
     chain = spark.createDataFrame([(i, i + 1) for i in range(60)], "a long, b long")
