@@ -129,9 +129,10 @@ def own_runs(texts: DataFrame) -> DataFrame:
 
 
 def several_groups(active: DataFrame) -> DataFrame:
-    """The rows of bands whose members don't all belong to one group yet."""
-    mixed = active.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    return active.join(mixed.select("band"), "band", "left_semi")
+    """The rows of bands whose members don't all belong to one group yet, with
+    the length of the band's shortest text."""
+    bands = active.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min("runs").alias("shortest"))
+    return active.join(bands.where("low < high").select("band", "shortest"), "band")
 
 
 def similar_links(bands: DataFrame, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -140,7 +141,7 @@ def similar_links(bands: DataFrame, docs: DataFrame, similarity: float = SIMILAR
 
     Comparing all members of a band grows with the square of its size.
     Instead, each round compares a band's members with a few pivots only, one
-    at first and four times as many each round, until every member has been a
+    at first and eight times as many each round, until every member has been a
     pivot or the band has nothing left to connect. Members of one group are
     not compared any more. Nor are members whose distances to the band's first
     pivot differ by more than a link spans: the distance is a metric.
@@ -180,9 +181,11 @@ def similar_links(bands: DataFrame, docs: DataFrame, similarity: float = SIMILAR
         active = active.select("band", "doc", "runs", "near").join(groups, "doc", "left").withColumn("label", F.coalesce("label", "doc"))
         active = stored(several_groups(active), "bands")
         own = stored(own_runs(texts.join(active.select("doc").distinct(), "doc", "left_semi")), "own")
-        active = active.join(own, "doc", "left").fillna(0, "own").where(F.col("runs") - F.col("own") >= least * F.col("runs"))
-        active = stored(several_groups(active), "bands")
-        pivots *= 4
+        active = active.join(own, "doc", "left").fillna(0, "own")
+        # Any partner is at least as long as the band's shortest text, and as what it shares.
+        active = active.where(F.col("runs") - F.col("own") >= least * F.greatest(F.col("runs"), F.col("own") + F.col("shortest")))
+        active = stored(several_groups(active.drop("shortest")), "bands")
+        pivots *= 8
     return links
 
 
