@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,18 +30,22 @@ from quadro.functions.cpf import cpf_missing, cpf11
 from quadro.functions.register import ACTIVE_STATUSES
 from quadro.functions.text import month_of_source
 from quadro.plans.common import BRONZE, LANDING
-from quadro.session import scratch_path
+from quadro.session import DEFAULT_CONF, scratch_path
 from quadro.sources import store
 from quadro.sources.tables import Database, bounded_side, read_table, table_path
 
 FILE = "_arquivo_origem"
 LOADED_AT = "_carregado_em"
+# Every micro-batch has a fixed cost of its own (planning, commits, state
+# snapshots), so batches follow the size of the input, not its number of files.
+BATCH_SIZE = 1 << 30  # bytes
 
 
-def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """A Parquet file stream, oldest files first, a bounded number of files
-    per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = 1) -> DataFrame:
+    """A Parquet file stream, oldest files first. A micro-batch takes up to
+    `files_per_batch` files, or with None as many as make up BATCH_SIZE."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_SIZE)
+    return spark.readStream.schema(schema).option(*limit).parquet(path)
 
 
 def _batch_dir(root: str, batch_id: int) -> str:
@@ -77,7 +83,7 @@ def dedup_reloads_batch(batch: DataFrame, batch_id: int, out_dir: str, seen_dir:
     time of this batch."""
     spark = batch.sparkSession
     seen = bounded_side(_earlier_batches(spark, seen_dir, batch_id, f"{FILE} STRING, first_load TIMESTAMP_NTZ"))
-    # One row per file of this micro-batch: bounded by the files per trigger.
+    # One row per source file of this micro-batch: bounded by the batch's size.
     loads = batch.groupBy(FILE).agg(F.min(LOADED_AT).alias("_batch_first"))
     j = batch.join(F.broadcast(loads), FILE).join(seen, FILE, "left")
     first = F.coalesce(F.col("first_load"), F.col("_batch_first"))
@@ -128,6 +134,20 @@ def latest_batch(spark: SparkSession, root: str) -> DataFrame:
     return df.filter(F.col("batch_id") == df.agg(F.max("batch_id")).scalar()).drop("batch_id")
 
 
+@contextmanager
+def state_off_heap(spark: SparkSession) -> Iterator[None]:
+    """Streams started meanwhile keep their state in RocksDB, so the number of
+    distinct keys isn't bound by executor heaps. A restarted stream goes on
+    with the store it began with."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, DEFAULT_CONF[name])
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def run_monthly_headcount(stream: DataFrame, table_dir: str, checkpoint: str) -> DataFrame:
     """Maintain the monthly headcount table (bonds and people per month).
     Each aggregation writes its complete, small result after every
@@ -137,13 +157,14 @@ def run_monthly_headcount(stream: DataFrame, table_dir: str, checkpoint: str) ->
     bonds, people = monthly_headcount_streams(stream)
     for name, agg in (("bonds", bonds), ("people", people)):
         target = f"{table_dir.rstrip('/')}/{name}"
-        q = (
+        writer = (
             agg.writeStream.outputMode("complete")
             .foreachBatch(lambda df, b, t=target: df.write.mode("overwrite").parquet(_batch_dir(t, b)))
             .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}")
             .trigger(availableNow=True)
-            .start()
         )
+        with state_off_heap(spark):
+            q = writer.start()
         _wait(q)
     b = latest_batch(spark, f"{table_dir.rstrip('/')}/bonds")
     p = latest_batch(spark, f"{table_dir.rstrip('/')}/people")
@@ -256,9 +277,9 @@ def run_ingest_records(stream: DataFrame, root: str, checkpoint: str, database:
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """The files of a stored table as a stream, one file a batch. The pattern
-    lets a table of a single file be a stream too."""
-    return read_stream(spark, f"{table_path(base_dir, name)}*", read_table(spark, base_dir, name).schema)
+    """The files of a stored table as a stream, in batches of bounded size. The
+    pattern lets a table of a single file be a stream too."""
+    return read_stream(spark, f"{table_path(base_dir, name)}*", read_table(spark, base_dir, name).schema, None)
 
 
 def stream_dedup_reloads(spark: SparkSession, base_dir: str) -> DataFrame:

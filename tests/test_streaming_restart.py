@@ -97,3 +97,12 @@ def test_stream_over_the_received_files_equals_the_batch_job(spark, tiny):
     want = ingestion.ingest_active_register(spark, tiny).drop("_carregado_em")
     assert got.columns == want.columns
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_small_files_share_a_batch(spark, scratch_dir):
+    spark.range(60).repartition(6).write.parquet(os.path.join(scratch_dir, "numbers.parquet"))
+    sizes = []
+    stream = rs.table_stream(spark, scratch_dir, "numbers")
+    sink = stream.writeStream.foreachBatch(lambda df, batch: sizes.append(df.count()))
+    sink.option("checkpointLocation", os.path.join(scratch_dir, "ck")).trigger(availableNow=True).start().awaitTermination()
+    assert sizes == [60]
