@@ -79,3 +79,11 @@ def test_report_file_reads_back_as_the_report(spark, tiny):
     import csv
 
     assert [(a, int(b), int(c), d) for a, b, c, d in csv.reader(lines[1:], delimiter=";")] == want
+
+
+def test_large_exports_are_split_into_files_of_bounded_size(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "export")
+    df = spark.range(100).selectExpr("id", "'a\nb' AS text").coalesce(1)
+    folder = exports.export_csv(df, path, 30)
+    assert len([f for f in os.listdir(folder) if f.endswith(".csv")]) == 4
+    assert rows_of(exports.read_csv_export(spark, path, df.schema)) == sorted([(i, "a\nb") for i in range(100)], key=repr)
