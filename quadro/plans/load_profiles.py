@@ -133,6 +133,7 @@ FROM k LEFT JOIN m USING (_arquivo_origem, _carregado_em) LEFT JOIN p USING (_ar
 
 PROFILE = "perfil_cargas"
 SEEN = "valores_vistos"
+MOST_ROWS = 1 << 40  # above the rows of any load
 
 
 def run_audit_new_loads(spark: SparkSession, bronze_rows: DataFrame, database: str, k: int = 5) -> DataFrame:
@@ -160,23 +161,26 @@ def run_audit_new_loads(spark: SparkSession, bronze_rows: DataFrame, database: s
             seen = spark.table(f"`{database}`.`{SEEN}`").join(bounded_side(done), LOAD, "left_semi")
         else:
             audited = None
-    rows = bronze_rows.join(bounded_side(keys), LOAD, "left_semi")
+    # Loads go by their place in time: one row per load is numbered here, and
+    # every value of the table then carries a number instead of a file's name.
+    order = F.row_number().over(Window.orderBy(loads.LOADED_AT, loads.FILE))
+    keys = bounded_side(keys.withColumn("load", order.cast("bigint")))
 
-    text = [as_text(F.col(c), t).alias(c) for c, t in rows.dtypes]
-    key = F.struct(F.col(loads.LOADED_AT), F.col(loads.FILE)).alias("load")
-    values = rows.select(key, *text).unpivot(["load"], rows.columns, profiling.COLUMN, profiling.VALUE)
+    text = [as_text(F.col(c), t).alias(c) for c, t in bronze_rows.dtypes]
+    values = bronze_rows.join(keys, LOAD).select("load", *text).unpivot(["load"], bronze_rows.columns, profiling.COLUMN, profiling.VALUE)
     counts = values.groupBy("load", profiling.COLUMN, profiling.VALUE).agg(F.count(F.lit(1)).alias("n"))
     is_null = F.col(profiling.VALUE).isNull()
-    first = counts.where(~is_null).groupBy(profiling.COLUMN, profiling.VALUE).agg(F.min(F.struct("load", "n")).alias("x"))
-    first = first.select("x.load", profiling.COLUMN, profiling.VALUE, "x.n")
+    # The least load and its count in one number, which needs no sorting.
+    first = counts.where(~is_null).groupBy(profiling.COLUMN, profiling.VALUE).agg(F.min(F.col("load") * MOST_ROWS + F.col("n")).alias("x"))
+    first = first.select(F.shiftright("x", 40).alias("load"), profiling.COLUMN, profiling.VALUE, (F.col("x") % MOST_ROWS).alias("n"))
     if seen is not None:
         first = first.join(seen, [profiling.COLUMN, profiling.VALUE], "left_anti")
-    named = lambda df: df.select(*[F.col(f"load.{c}").alias(c) for c in LOAD], *[c for c in df.columns if c != "load"])
+    named = lambda df: df.join(keys, "load").select(*LOAD, *[c for c in df.columns if c != "load"])
     if audited is None:
         store.replace_table(named(first), database, SEEN)
     else:
         store.append_by_name(named(first), database, SEEN)
-    first = spark.table(f"`{database}`.`{SEEN}`").join(bounded_side(keys), LOAD, "left_semi").distinct()
+    first = spark.table(f"`{database}`.`{SEEN}`").join(keys, LOAD, "left_semi").distinct()
 
     column = F.col(profiling.COLUMN).alias("coluna")
     sizes = counts.groupBy("load", column).agg(F.sum("n").alias("linhas"), F.sum(F.when(is_null, F.col("n")).otherwise(0)).alias("nulos"))

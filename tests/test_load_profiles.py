@@ -73,3 +73,17 @@ def test_last_load_equals_the_audit_report(spark, tiny):
     last = profile.groupBy("coluna").agg(F.max("nulos_total"), F.max("unicos_total"))
     report = profiling.profile_table(bronze(spark, tiny)).select("Coluna", "Nulos", "Unicos")
     assert sorted(map(tuple, last.collect())) == sorted(map(tuple, report.collect()))
+
+
+def test_first_values_of_loads_are_found_without_sorting(spark, monkeypatch):
+    plans, replace = [], store.replace_table
+
+    def noting(rows, database, table, *rest):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        replace(rows, database, table, *rest)
+
+    monkeypatch.setattr(store, "replace_table", noting)
+    rows = [(i, "f", dt.datetime(2025, 1, 1 + i % 2)) for i in range(9)]
+    df = spark.createDataFrame(rows, "n BIGINT, _arquivo_origem STRING, _carregado_em TIMESTAMP_NTZ")
+    load_profiles.run_audit_new_loads(spark, df, "t_profile_plan")
+    assert "HashAggregate" in plans[0] and "SortAggregate" not in plans[0]
