@@ -12,6 +12,7 @@ from quadro.operators import loads
 from quadro.plans import ingestion
 from quadro.plans.common import bronze
 from quadro.sources import store
+from quadro.sources.tables import read_table
 from quadro.streaming import register_stream as rs
 from tests.oracle import rows_of_spark
 
@@ -106,3 +107,19 @@ def test_small_files_share_a_batch(spark, scratch_dir):
     sink = stream.writeStream.foreachBatch(lambda df, batch: sizes.append(df.count()))
     sink.option("checkpointLocation", os.path.join(scratch_dir, "ck")).trigger(availableNow=True).start().awaitTermination()
     assert sizes == [60]
+
+
+def split_table(spark, tiny, folder, name):
+    read_table(spark, tiny, name).repartition(4).write.parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def committed_batches(folder):
+    return [f for d, _, names in os.walk(folder) if d.endswith("commits") for f in names if f.isdigit()]
+
+
+def test_reloads_in_a_table_of_several_files_are_dropped_in_one_batch(spark, tiny, scratch_dir, monkeypatch):
+    split_table(spark, tiny, scratch_dir, "cadastro_bronze")
+    monkeypatch.setattr(rs, "scratch_path", lambda *_: os.path.join(scratch_dir, "kept"))
+    got = rs.stream_dedup_reloads(spark, scratch_dir)
+    assert rows_of_spark(got) == rows_of_spark(loads.earliest_load_rows(bronze(spark, tiny)))
+    assert committed_batches(scratch_dir) == ["0"]
