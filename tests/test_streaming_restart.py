@@ -123,3 +123,11 @@ def test_reloads_in_a_table_of_several_files_are_dropped_in_one_batch(spark, tin
     got = rs.stream_dedup_reloads(spark, scratch_dir)
     assert rows_of_spark(got) == rows_of_spark(loads.earliest_load_rows(bronze(spark, tiny)))
     assert committed_batches(scratch_dir) == ["0"]
+
+
+def test_a_table_of_several_files_is_routed_in_one_batch(spark, tiny, scratch_dir, monkeypatch):
+    split_table(spark, tiny, scratch_dir, "cadastro_bronze")
+    monkeypatch.setattr(rs, "scratch_path", lambda *_: os.path.join(scratch_dir, "kept"))
+    got = rs.stream_quarantine_records(spark, scratch_dir)
+    assert rows_of_spark(got) == rows_of_spark(rs.quarantine_reason(bronze(spark, tiny)).where("motivo is not null"))
+    assert committed_batches(scratch_dir) == ["0", "0"]  # one for each sink
