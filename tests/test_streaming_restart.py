@@ -131,3 +131,12 @@ def test_a_table_of_several_files_is_routed_in_one_batch(spark, tiny, scratch_di
     got = rs.stream_quarantine_records(spark, scratch_dir)
     assert rows_of_spark(got) == rows_of_spark(rs.quarantine_reason(bronze(spark, tiny)).where("motivo is not null"))
     assert committed_batches(scratch_dir) == ["0", "0"]  # one for each sink
+
+
+def test_received_records_in_several_files_load_in_one_batch(spark, tiny, scratch_dir, monkeypatch):
+    for name in ("cadastro_bronze", "arquivos_entrada"):
+        split_table(spark, tiny, scratch_dir, name)
+    monkeypatch.setattr(rs, "scratch_path", lambda *_: os.path.join(scratch_dir, "kept"))
+    got = rs.stream_ingest_register_files(spark, scratch_dir).drop("_carregado_em")
+    assert rows_of_spark(got) == rows_of_spark(ingestion.ingest_active_register(spark, tiny).drop("_carregado_em"))
+    assert committed_batches(scratch_dir) == ["0"]
