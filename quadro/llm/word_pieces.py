@@ -44,8 +44,9 @@ class PieceEncoder:
         for piece in self.scores:
             if len(piece) > 2:
                 lengths[piece[-3:]].add(len(piece))
-        # Lengths of the pieces of three characters or more by ending, longest first.
-        self.lengths = {end: sorted(sizes, reverse=True) for end, sizes in lengths.items()}
+        # Lengths that a last piece may have, by the three characters it ends in, longest first.
+        self.lengths = {end: (*sorted(sizes, reverse=True), 2, 1) for end, sizes in lengths.items()}
+        self.packed = {piece: i.to_bytes(4, "little") for piece, i in self.ids.items()}
         self.limit = limit
         self.known: dict[str, bytes] = {}
         self.joints: dict[tuple[str, str], bool] = {}
@@ -73,17 +74,12 @@ class PieceEncoder:
         return found
 
     def _ids(self, parts: Iterable[str]) -> bytes:
-        ids = []
-        for part in parts:
-            if part in self.ids:
-                ids.append(self.ids[part])
-            else:
-                ids += (self.bytes[b] for b in part.encode())
-        return np.array(ids, "<i4").tobytes()
+        packed = self.packed
+        return b"".join([packed.get(part) or b"".join(self.bytes[b].to_bytes(4, "little") for b in part.encode()) for part in parts])
 
     def learn(self, words: Iterable[str]) -> None:
         """Encode words, each to be read with a space before it."""
-        scores, admits, lengths = self.scores, self.admits, self.lengths
+        scores, joints, lengths = self.scores, self.joints, self.lengths
         before, states = "", [""]  # states[i]: last piece of the first i characters
         for word in sorted(words):
             marked = MARK + word.replace(" ", MARK)
@@ -91,14 +87,21 @@ class PieceEncoder:
                 # Runs of spaces have pieces of equal rank, which need the merges in order.
                 self.known[word] = self._ids(self.merge(marked))
                 continue
-            shared = len(os.path.commonprefix([before, marked]))
+            shared = 0
+            for old, new in zip(before, marked):
+                if old != new:
+                    break
+                shared += 1
             del states[shared + 1 :]
             for end in range(shared + 1, len(marked) + 1):
-                for size in (*lengths.get(marked[max(0, end - 3) : end], ()), 2, 1):
+                for size in lengths.get(marked[end - 3 : end], (2, 1)) if end > 2 else (2, 1):
                     piece = marked[end - size : end] if size <= end else ""
-                    if (size == 1 or piece in scores) and admits(states[end - size], piece):
-                        states.append(piece)
-                        break
+                    if size == 1 or piece in scores:
+                        left = states[end - size]
+                        admitted = joints.get((left, piece))
+                        if admitted or admitted is None and self.admits(left, piece):
+                            states.append(piece)
+                            break
             before = marked
             parts, end = [], len(marked)
             while end:
