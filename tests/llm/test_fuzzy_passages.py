@@ -56,3 +56,25 @@ def test_inserted_and_deleted_words_near_the_ends(spark):
     got = repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {r["doc_id"]: r["n_words"] for r in got} == lengths
     assert all((r["source_doc_id"], r["source_words"]) == (r["doc_id"] - 1, 60) for r in got)
+
+
+def test_passages_whose_parts_all_occur_earlier_elsewhere(spark):
+    rng = random.Random(3)
+    rows, pairs = [], set()
+    for _ in range(10):
+        passage = text(rng, 100)
+        for at in range(0, 60, 5):  # too short to be passages themselves
+            rows.append((len(rows), " ".join(text(rng, 20) + passage[at : at + 45] + text(rng, 20)), "x"))
+        pairs.add((len(rows) + 1, len(rows), 100))
+        rows += [(len(rows) + i, " ".join(text(rng, 30) + passage + text(rng, 30)), "x") for i in range(2)]
+    got = repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r["doc_id"], r["source_doc_id"], r["n_words"]) for r in got} == pairs
+
+
+def test_copies_of_a_text_name_its_first_document(spark):
+    rng = random.Random(4)
+    passage = text(rng, 60)
+    whole = " ".join(text(rng, 30) + passage)
+    rows = [(1, " ".join(passage + text(rng, 30)), "x"), (2, whole, "x"), (3, whole, "x"), (4, whole, "x"), (5, "a b", "x"), (6, "a b", "x")]
+    got = {tuple(r) for r in repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {(2, 30, 60, 1, 0, 60, 60), (3, 0, 90, 2, 0, 90, 90), (4, 0, 90, 2, 0, 90, 90)}
