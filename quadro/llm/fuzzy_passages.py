@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -114,41 +114,41 @@ class Fenwick:
         return value
 
 
-def chains(matches: list[tuple[int, int]], settle: Callable[[list], range] = lambda chain: range(0)) -> list[list[tuple[int, int]]]:
+def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     """Seeds (place here, place there) joined to passages: chains in which
-    both places rise, the best first, each up to where it meets a better one.
-    A seed counts its words, a gap costs its length on both sides. `settle` is
-    told each chain and gives the places here that need no further one."""
-    matches = sorted(set(matches))
-    ranks = {b: i for i, b in enumerate(sorted({b for _, b in matches}))}
-    tree, back, scores, waiting = Fenwick(len(ranks)), [], [], []
-    for i, (a, b) in enumerate(matches):
-        if waiting and waiting[0][0] < a:  # seeds at one place don't follow one another
-            for _, rank, value in waiting:
-                tree.put(rank, value)
-            waiting = []
-        before, j = tree.below(ranks[b])
-        score = before - GAP_COST * (a + b)
-        back.append(j if score > 0 else -1)
-        scores.append(SEED_WORDS + max(score, 0))
-        waiting.append((a, ranks[b], (scores[-1] + GAP_COST * (a + b), i)))
-    found, used, settled = [], [False] * len(matches), set()
-    for i in sorted(range(len(matches)), key=scores.__getitem__, reverse=True):
-        chain = []
-        while i >= 0 and not used[i]:
-            used[i] = True
-            if matches[i][0] not in settled:
-                chain.append(matches[i])
-            i = back[i]
-        parts: list[list] = []
-        for seed in reversed(chain):
-            if not parts or max(seed[0] - parts[-1][-1][0], seed[1] - parts[-1][-1][1]) > MOST_GAP + SEED_WORDS:
-                parts.append([])
-            parts[-1].append(seed)
-        for part in parts:
-            if not settled.issuperset(a for a, _ in part):
-                found.append(part)
-                settled.update(settle(part))
+    both places rise, the best first. A chain that meets a better one waits
+    until what is left is chained again. A seed counts its words, a gap costs
+    its length on both sides."""
+    left, found = sorted(set(matches)), []
+    while left:
+        ranks = {b: i for i, b in enumerate(sorted({b for _, b in left}))}
+        tree, back, scores, waiting = Fenwick(len(ranks)), [], [], []
+        for i, (a, b) in enumerate(left):
+            if waiting and waiting[0][0] < a:  # seeds at one place don't follow one another
+                for _, rank, value in waiting:
+                    tree.put(rank, value)
+                waiting = []
+            before, j = tree.below(ranks[b])
+            score = before - GAP_COST * (a + b)
+            back.append(j if score > 0 else -1)
+            scores.append(SEED_WORDS + max(score, 0))
+            waiting.append((a, ranks[b], (scores[-1] + GAP_COST * (a + b), i)))
+        met = [False] * len(left)
+        waits = []
+        for i in sorted(range(len(left)), key=scores.__getitem__, reverse=True):
+            chain = []
+            while i >= 0 and not met[i]:
+                met[i] = True
+                chain.append(left[i])
+                i = back[i]
+            if i >= 0:
+                waits += chain
+                continue
+            for k, seed in enumerate(reversed(chain)):
+                if k == 0 or max(seed[0] - found[-1][-1][0], seed[1] - found[-1][-1][1]) > MOST_GAP + SEED_WORDS:
+                    found.append([])
+                found[-1].append(seed)
+        left = sorted(waits)
     return found
 
 
@@ -229,23 +229,18 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def passages(a: list, b: list, matches: list[tuple[int, int]], more: tuple[bool, bool, bool, bool]) -> list[tuple[int, int, int, int, int]] | None:
     """The passages that two stretches share, or None if one may go on where
     a text was cut (`more`: before `a`, before `b`, after `a`, after `b`).
-    Even a single seed may be all that edits have left of a passage. Words of
-    `a` that `b` has several times are given once."""
-    found, cut = [], False
-
-    def settle(seeds: list) -> range:
-        nonlocal cut
+    Even a single seed may be all that edits have left of a passage."""
+    found = []
+    for seeds in chains(matches):
+        at, there = seeds[0]
+        if len(seeds) == 1 and any(a0 <= at < a1 and b0 <= there < b1 for a0, a1, b0, b1, _ in found):
+            continue  # its words are in a passage already
         (a0, a1, b0, b1, same), met = align(a, b, seeds)
-        cut = cut or any(m and goes_on for m, goes_on in zip(met, more, strict=True))
-        if cut:
-            return range(len(a))
-        if a1 - a0 < MIN_WORDS or same < 0.7 * max(a1 - a0, b1 - b0):
-            return range(0)
-        found.append((a0, a1, b0, b1, same))
-        return range(a0, a1)
-
-    chains(matches, settle)
-    return None if cut else found
+        if any(m and goes_on for m, goes_on in zip(met, more, strict=True)):
+            return None
+        if a1 - a0 >= MIN_WORDS and same >= 0.7 * max(a1 - a0, b1 - b0):
+            found.append((a0, a1, b0, b1, same))
+    return found
 
 
 PASSAGE = "doc_id long, start_word long, n_words long, source_doc_id long, source_start_word long, source_words long, equal_words long"
@@ -272,8 +267,8 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows += found
             at += [i] * len(found)
         values = [pa.array(v, pa.int64()) for v in (zip(*rows, strict=True) if rows else [[]] * len(names))]
-        kept = [batch[name].take(pa.array(at, pa.int64())) for name in ("doc", "earlier", "matches")]
-        kept[2] = pa.array([m if row[0] is None else None for m, row in zip(kept[2].to_pylist(), rows, strict=True)], kept[2].type)
+        again = pa.array([i if row[0] is None else None for i, row in zip(at, rows, strict=True)], pa.int64())
+        kept = [batch["doc"].take(pa.array(at, pa.int64())), batch["earlier"].take(pa.array(at, pa.int64())), batch["matches"].take(again)]
         yield pa.RecordBatch.from_arrays([*kept, *values], ["doc", "earlier", "matches", *names])
 
 
