@@ -71,6 +71,28 @@ def test_passages_whose_parts_all_occur_earlier_elsewhere(spark):
     assert {(r["doc_id"], r["source_doc_id"], r["n_words"]) for r in got} == pairs
 
 
+def test_edited_passages_whose_parts_all_occur_earlier_elsewhere(spark):
+    rng = random.Random(5)
+    rows, pairs = [], set()
+    for _ in range(10):
+        passage = text(rng, 120)
+        for at in range(0, 80, 5):  # too short to be passages themselves
+            rows.append((len(rows), " ".join(text(rng, 20) + passage[at : at + 45] + text(rng, 20)), "x"))
+        edited = [f"n{rng.random()}" if at % 24 == 12 else word for at, word in enumerate(passage)]
+        pairs.add((len(rows) + 1, len(rows)))
+        rows += [(len(rows) + i, " ".join(text(rng, 30) + words + text(rng, 30)), "x") for i, words in enumerate((passage, edited))]
+    got = repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r["doc_id"], r["source_doc_id"]) for r in got} == pairs
+
+
+def test_one_repeated_word_that_an_earlier_document_has_less_often(spark):
+    rng = random.Random(6)
+    rows = [(i, " ".join(text(rng, 30) + ["the"] * n + text(rng, 30)), "x") for i, n in enumerate((20, 30, 80, 90))]
+    got = repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r["doc_id"], r["source_doc_id"]) for r in got} == {(3, 2)}
+    assert max(r["n_words"] for r in got) == 80
+
+
 def test_copies_of_a_text_name_its_first_document(spark):
     rng = random.Random(4)
     passage = text(rng, 60)
