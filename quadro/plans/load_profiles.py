audit_new_loads: count the values of new loads once

Symptom: Tasks that count values per load spill to disk on large registers, and they ran twice.
Evidence: On the tenfold register the same scan and count of every value wrote 162 MB of shuffle twice, holding 151 MB in a task. On 7.1 million rows (8 cores, 2 GB heap, Spark's event log) the run spilled 2129 MB to disk.
Fix: Rows and nulls come from one row of counters per load instead of a second count of every value. Counted keys hold a column's place instead of its name, and values of a new profile, which can't repeat, are no longer made distinct.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1237 -> 817 s, shuffle 3.81 -> 2.40 GB, spill 1.54 -> 0.00 GB, read 1.16 -> 1.17 GB, longest task 40 -> 32 s, peak JVM execution memory of a task 973 -> 872 MB; at 6 GB of input CPU 7248 -> 4215 s, shuffle 23.90 -> 14.20 GB, spill 11.00 -> 4.90 GB, read 6.92 -> 7.00 GB, longest task 71 -> 75 s, peak JVM execution memory of a task 1745 -> 1544 MB; with hot keys, at 1 GB of input CPU 1386 -> 778 s, shuffle 3.69 -> 2.32 GB, spill 1.49 -> 0.00 GB, read 1.14 -> 1.16 GB, longest task 48 -> 37 s, peak JVM execution memory of a task 973 -> 839 MB.

@@ -167,12 +167,14 @@ def run_audit_new_loads(spark: SparkSession, bronze_rows: DataFrame, database: s
     keys = bounded_side(keys.withColumn("load", order.cast("bigint")))
 
     text = [as_text(F.col(c), t).alias(c) for c, t in bronze_rows.dtypes]
-    values = bronze_rows.join(keys, LOAD).select("load", *text).unpivot(["load"], bronze_rows.columns, profiling.COLUMN, profiling.VALUE)
-    counts = values.groupBy("load", profiling.COLUMN, profiling.VALUE).agg(F.count(F.lit(1)).alias("n"))
-    is_null = F.col(profiling.VALUE).isNull()
+    rows = bronze_rows.join(keys, LOAD).select("load", *text)
+    # A value carries its column's place in the table: tasks hold very many of these keys.
+    values = rows.select("load", F.posexplode(F.array(*bronze_rows.columns)).alias("place", profiling.VALUE)).where(F.col(profiling.VALUE).isNotNull())
+    counts = values.groupBy("load", "place", profiling.VALUE).agg(F.count(F.lit(1)).alias("n"))
     # The least load and its count in one number, which needs no sorting.
-    first = counts.where(~is_null).groupBy(profiling.COLUMN, profiling.VALUE).agg(F.min(F.col("load") * MOST_ROWS + F.col("n")).alias("x"))
-    first = first.select(F.shiftright("x", 40).alias("load"), profiling.COLUMN, profiling.VALUE, (F.col("x") % MOST_ROWS).alias("n"))
+    first = counts.groupBy("place", profiling.VALUE).agg(F.min(F.col("load") * MOST_ROWS + F.col("n")).alias("x"))
+    name = F.get(F.array(*map(F.lit, bronze_rows.columns)), F.col("place")).alias(profiling.COLUMN)
+    first = first.select(F.shiftright("x", 40).alias("load"), name, profiling.VALUE, (F.col("x") % MOST_ROWS).alias("n"))
     if seen is not None:
         first = first.join(seen, [profiling.COLUMN, profiling.VALUE], "left_anti")
     named = lambda df: df.join(keys, "load").select(*LOAD, *[c for c in df.columns if c != "load"])
@@ -180,10 +182,15 @@ def run_audit_new_loads(spark: SparkSession, bronze_rows: DataFrame, database: s
         store.replace_table(named(first), database, SEEN)
     else:
         store.append_by_name(named(first), database, SEEN)
-    first = spark.table(f"`{database}`.`{SEEN}`").join(keys, LOAD, "left_semi").distinct()
+    first = spark.table(f"`{database}`.`{SEEN}`").join(keys, LOAD, "left_semi")
+    if audited is not None:
+        first = first.distinct()  # a run that stopped may have stored the same values
 
     column = F.col(profiling.COLUMN).alias("coluna")
-    sizes = counts.groupBy("load", column).agg(F.sum("n").alias("linhas"), F.sum(F.when(is_null, F.col("n")).otherwise(0)).alias("nulos"))
+    # Rows and nulls take one row of numbers per load, not another count of every value.
+    nulls = [F.count_if(F.col(c).isNull()).alias(c) for c in bronze_rows.columns]
+    sizes = rows.groupBy("load").agg(F.count(F.lit(1)).alias("_rows"), *nulls).unpivot(["load", "_rows"], bronze_rows.columns, "coluna", "nulos")
+    sizes = sizes.withColumnRenamed("_rows", "linhas")
     best = Window.partitionBy(*LOAD, profiling.COLUMN).orderBy(F.desc("n"), profiling.VALUE)
     top = first.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     top = top.groupBy(*LOAD, column).agg(F.sort_array(F.collect_list(F.struct("rank", profiling.VALUE, "n"))).alias("top"))
@@ -191,11 +198,12 @@ def run_audit_new_loads(spark: SparkSession, bronze_rows: DataFrame, database: s
     per_load = named(sizes).join(fresh, [*LOAD, "coluna"], "left").join(top, [*LOAD, "coluna"], "left").fillna(0, ["novos"])
     so_far = Window.partitionBy("coluna").orderBy(loads.LOADED_AT, loads.FILE).rowsBetween(Window.unboundedPreceding, 0)
     if audited is None:
-        before = per_load.select("coluna").distinct().select("coluna", F.lit(0).alias("nulos_antes"), F.lit(0).alias("unicos_antes"))
+        per_load = per_load.withColumns({"nulos_antes": F.lit(0), "unicos_antes": F.lit(0)})
     else:
         latest = audited.groupBy("coluna").agg(F.max_by(F.struct("nulos_total", "unicos_total"), at).alias("t"))
         before = latest.select("coluna", F.col("t.nulos_total").alias("nulos_antes"), F.col("t.unicos_total").alias("unicos_antes"))
-    profile = per_load.join(before, "coluna", "left").select(
+        per_load = per_load.join(before, "coluna", "left")
+    profile = per_load.select(
         *LOAD, "coluna", "linhas", "nulos", "novos",
         F.coalesce(profiling.top_as_json("top"), F.lit("{}")).alias("exemplos_novos"),
         (F.sum("nulos").over(so_far) + F.coalesce("nulos_antes", F.lit(0))).alias("nulos_total"),

@@ -1,6 +1,7 @@
 """Loads compared with one another, and the profile that grows load by load."""
 
 import datetime as dt
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -75,6 +76,21 @@ def test_last_load_equals_the_audit_report(spark, tiny):
     assert sorted(map(tuple, last.collect())) == sorted(map(tuple, report.collect()))
 
 
+def test_nulls_nan_repeated_rows_and_an_empty_table(spark):
+    day = lambda d: dt.datetime(2025, 1, d)
+    rows = [(None, float("nan"), "f", day(1))] * 2 + [("", -0.0, "f", day(2)), ("", 0.0, "f", day(2)), (None, None, "f", day(2))]
+    df = spark.createDataFrame(rows, "t STRING, x DOUBLE, _arquivo_origem STRING, _carregado_em TIMESTAMP_NTZ")
+    table = lambda profile: {(r["_carregado_em"].day, r["coluna"]): tuple(r)[3:] for r in profile.where("coluna IN ('t', 'x')").collect()}
+    want = {
+        (1, "t"): (2, 2, 0, "{}", 2, 0), (1, "x"): (2, 2, 0, "{}", 2, 0),
+        (2, "t"): (3, 1, 1, '{"":2}', 3, 1), (2, "x"): (3, 1, 1, '{"0.0":2}', 3, 1),
+    }
+    assert table(load_profiles.run_audit_new_loads(spark, df, "t_profile_odd")) == want
+    load_profiles.run_audit_new_loads(spark, df.where(F.dayofmonth("_carregado_em") == 1), "t_profile_odd_steps")
+    assert table(load_profiles.run_audit_new_loads(spark, df, "t_profile_odd_steps")) == want
+    assert load_profiles.run_audit_new_loads(spark, df.limit(0), "t_profile_empty").isEmpty()
+
+
 def test_first_values_of_loads_are_found_without_sorting(spark, monkeypatch):
     plans, replace = [], store.replace_table
 
@@ -87,3 +103,5 @@ def test_first_values_of_loads_are_found_without_sorting(spark, monkeypatch):
     df = spark.createDataFrame(rows, "n BIGINT, _arquivo_origem STRING, _carregado_em TIMESTAMP_NTZ")
     load_profiles.run_audit_new_loads(spark, df, "t_profile_plan")
     assert "HashAggregate" in plans[0] and "SortAggregate" not in plans[0]
+    counting = r"HashAggregate\(keys=\[load#\d+L, \w+#\d+, value#"
+    assert re.search(counting, plans[0]) and not re.search(counting, plans[1])  # values are counted once
