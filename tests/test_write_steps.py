@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import json
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,6 +97,35 @@ def test_retirees_keep_long_records_and_log_what_was_read(spark):
     assert [r["conteudo"] for r in spark.table("t_retired.aposentados_bronze_rejeitados").collect()] == ["2;B;C"]
 
 
+def test_headers_are_read_once_a_load(spark, monkeypatch, scratch_dir):
+    header = "ID_SERVIDOR_PORTAL;NOME"
+    path = os.path.join(scratch_dir, "landing")
+    spark.createDataFrame(*received(("entrada/siape/202512_Cadastro_01_01.csv", header, "1;A"), ("entrada/aposentados/202512_Aposentados_01.csv", header, "2;B"))).write.parquet(path)
+    land, plans = spark.read.parquet(path), {}
+
+    def noting(write):
+        def run(df, database, table, *rest, **named):
+            plans[table] = df._jdf.queryExecution().executedPlan().toString()
+            write(df, database, table, *rest, **named)
+
+        return run
+
+    for name in ("write_load", "replace_table"):
+        monkeypatch.setattr(store, name, noting(getattr(store, name)))
+    ingestion.run_ingest_active(spark, land, "t_scans")
+    ingestion.run_ingest_retirees(spark, land, "t_scans")
+    for table in ("cadastro_bronze", "aposentados_bronze"):
+        assert len(re.findall(r"FileScan parquet \[arquivo[^]]*conteudo", plans[table])) == 1
+        assert spark.table(f"t_scans.{table}").count() == 1
+
+
+def test_no_received_files_change_nothing(spark):
+    land = spark.createDataFrame([], received()[1])
+    for run in (ingestion.run_ingest_active, ingestion.run_ingest_retirees):
+        assert run(spark, land, "t_nothing").isEmpty()
+    assert not store.table_exists(spark, "t_nothing", "aposentados_bronze")
+
+
 def test_new_column_reads_null_for_earlier_rows(spark, sf001):
     db = "t_newcol"
     store.append_by_name(bronze(spark, sf001), db, "cadastro_bronze")
