op3_surrogates: join only texts that may hold personal data

Symptom: Replacing personal data shuffled every text, also those in which nothing is replaced.
Evidence: On 0.10 GB the last join wrote 115 of the run's 116 MB of shuffle, though 3619 of 51282 texts hold personal data. The search for it took 70 of the tasks' seconds.
Fix: A quick test on each row tells texts that can't hold any; they pass by the search and the join. The others are stored once and searched and joined as before. Nothing more is broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 956 -> 578 s, shuffle 0.70 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.33 GB, longest task 57 -> 18 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 6840 -> 4322 s, shuffle 7.10 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 18.27 -> 13.35 GB, longest task 127 -> 44 s, peak JVM execution memory of a task 153 -> 153 MB; with hot keys, at 0.6 GB of input CPU 398 -> 351 s, shuffle 0.21 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.40 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -30,6 +30,13 @@ WOMAN = r"\b(?:Mrs|Ms|Miss|Frau|Mme|Sra|Dona|Госпожа)\.? "
 TITLED = rf"(?:{WOMAN}|\b(?:Mr|Herr|Monsieur|Sr|Господин)\.? ){NAME}(?: {NAME}){{0,3}}"
 # In texts with titled names every capitalized word may be one of them again.
 ANY_OR_NAME = rf"{ANY}|(?<!\p{{L}}){NAME}(?!\p{{L}}|[\p{{L}}0-9._%+-]{{0,64}}@)"
+# Whatever is looked for holds one of these: an @, seven digits close together,
+# four numbers between dots, a secret's name, a key's start or a title. This is
+# far quicker to test than the patterns themselves.
+HINT = (
+    r"@|\d(?:[ ./()-]{0,3}\d){6}|\d\.\d{1,3}\.\d{1,3}\.\d|A(?:KIA|SIA)|(?i:password|passwd|secret|token|api_?key)\s{0,3}[=:]"
+    r"|(?:M(?:rs?|s|iss|me|onsieur)|Frau|Sra?|Dona|Herr|Госпожа|Господин)\.? \p{Lu}"
+)
 COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 # The part of a match that stays: a secret's name, a country code or the 0 in its place.
 STAYS = {"secret": r"^[^=:]*[=:]\s*[\"']?", "phone": rf"^(?:\+{COUNTRY}[ .-]*(?:\(0\) ?)?|\(?0)"}
@@ -130,7 +137,10 @@ def with_surrogates(docs: DataFrame, secret: str) -> DataFrame:
 
     Null texts stay null. Rows repeating doc_id and text are treated alike, a
     null doc_id is allowed, and an empty table stays empty."""
-    keyed = docs.withColumn("_doc", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    hinted = F.coalesce(F.col("text").rlike(HINT), F.lit(False))
+    # Only texts that may hold personal data are kept aside and joined.
+    plain = docs.where(~hinted).withColumn("n_replaced", F.lit(0).cast("long"))
+    keyed = stored(docs.where(hinted), "hinted").withColumn("_doc", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
     names = stored(_names(keyed), "names")
     keyed = keyed.join(names.select("_doc", F.lit(True).alias("_named")).distinct(), "_doc", "left")
     matches = lambda pattern: F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
@@ -160,7 +170,7 @@ def with_surrogates(docs: DataFrame, secret: str) -> DataFrame:
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         out = out.withColumn("n_chars", F.when(F.col("_new").isNull(), F.col("n_chars")).otherwise(F.char_length("text").cast(kind)))
-    return out.select(*docs.columns, "n_replaced")
+    return plain.union(out.select(plain.columns))
 
 
 def documents_with_surrogates(spark: SparkSession, base_dir: str, secret: str | None = None) -> DataFrame:
